@@ -83,6 +83,20 @@ def integer_field(v: str | Column, path: str) -> Column:
     return F.when(F.schema_of_variant(field) == "BIGINT", F.try_variant_get(field, "$", "bigint"))
 
 
+def string_field(v: str | Column, path: str) -> Column:
+    """The field only when it is a JSON string; else null."""
+    field = F.try_variant_get(_col(v), path, "variant")
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
+
+
+def number_field(v: str | Column, path: str) -> Column:
+    """The field as double only when it is a JSON number; else null."""
+    field = F.try_variant_get(_col(v), path, "variant")
+    kind = F.schema_of_variant(field)
+    is_number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return F.when(is_number, F.try_variant_get(field, "$", "double"))
+
+
 def typed_field(v: str | Column, path: str, dtype: T.DataType) -> Column:
     return F.try_variant_get(_col(v), path, dtype.simpleString())
 

@@ -14,3 +14,27 @@ def mask_placeholder(c: str | Column) -> Column:
     """Null when the space-trimmed text is a placeholder; else the text untrimmed."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(~F.trim(c).isin(TEXT_PLACEHOLDERS), c)
+
+
+
+def normalized_title(c: str | Column) -> Column:
+    """Title in Unicode NFC, case-folded, outer white space removed and inner runs
+    of white space made one space.
+
+    Spark has no Unicode normaliser or full case folding, so this is a
+    vectorised (Arrow-batched) Python function.  It is defined as a closure
+    so that it ships to executors by value, without installing the package
+    there.
+    """
+
+    def normalize(titles):
+        import unicodedata
+
+        import pandas as pd
+
+        return pd.Series(
+            [None if t is None else " ".join(unicodedata.normalize("NFC", t).casefold().split()) for t in titles],
+            dtype=object,
+        )
+
+    return F.pandas_udf(normalize, "string")(F.col(c) if isinstance(c, str) else c)

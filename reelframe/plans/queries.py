@@ -22,6 +22,7 @@ from reelframe.operators import (
     search,
     summaries,
 )
+from reelframe.session import work_dir
 from reelframe.sources import tables
 
 
@@ -291,3 +292,69 @@ def yearly_trends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def franchise_zero_filled(spark: SparkSession, base_dir: str) -> DataFrame:
     return charts.franchise_zero_filled(_cat(spark, base_dir))
+
+
+# --------------------------------------------------------------- streaming
+
+
+def stream_status_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.streaming import jobs
+
+    return jobs.stream_status_windows(spark, base_dir, work_dir(spark, "status-windows"))
+
+
+def stream_rate_limit_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.streaming import jobs
+
+    return jobs.stream_rate_limit_alerts(spark, base_dir, work_dir(spark, "rate-limit-alerts"))
+
+
+def stream_latest_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.streaming import jobs
+
+    return jobs.stream_latest_payloads(spark, base_dir, work_dir(spark, "latest-payloads"))
+
+
+# ------------------------------------------------------- composed stages
+
+
+def publish_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.operators import publish
+
+    return publish.upsert_catalogue(_cat(spark, base_dir), cleaning.clean_records(_raw(spark, base_dir)))
+
+
+def catalogue_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.operators import publish
+
+    return publish.catalogue_changes(_cat(spark, base_dir), cleaning.clean_records(_raw(spark, base_dir)))
+
+
+def duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.operators import similarity
+
+    return similarity.duplicate_titles(_cat(spark, base_dir))
+
+
+def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.operators import similarity
+
+    return similarity.similar_films(_cat(spark, base_dir))
+
+
+def advanced_queries(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.plans import jobs
+
+    return jobs.as_long_table(jobs.analysis_stage(_cat(spark, base_dir)))
+
+
+def chart_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.plans import jobs
+
+    return jobs.as_long_table(jobs.chart_stage(_cat(spark, base_dir)))
+
+
+def full_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.plans import jobs
+
+    return jobs.full_run(spark, _req(spark, base_dir), _resp(spark, base_dir), work_dir(spark, "full-run"))
