@@ -358,3 +358,39 @@ def full_run(spark: SparkSession, base_dir: str) -> DataFrame:
     from reelframe.plans import jobs
 
     return jobs.full_run(spark, _req(spark, base_dir), _resp(spark, base_dir), work_dir(spark, "full-run"))
+
+
+# ------------------------------------------------------------------ models
+
+
+def movie_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.operators import models
+
+    return models.movie_clusters(_cat(spark, base_dir))
+
+
+def revenue_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.operators import models
+
+    return models.revenue_model(_cat(spark, base_dir))
+
+
+def hit_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.operators import models
+
+    return models.hit_classifier(_cat(spark, base_dir))
+
+
+# ------------------------------------------------------------------- graph
+
+
+def costar_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.operators import graph
+
+    return graph.costar_components(_raw(spark, base_dir))
+
+
+def costar_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reelframe.operators import graph
+
+    return graph.costar_rank(_raw(spark, base_dir))
