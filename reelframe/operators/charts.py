@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.operators.enrich import FRANCHISE, STANDALONE, franchise_type, roi_col
+from reelframe.functions import sqltext as S
 from reelframe.functions.names import split_names
 
 
@@ -163,3 +164,64 @@ def franchise_zero_filled(catalogue: DataFrame) -> DataFrame:
         return F.struct(*fields)
 
     return wide.select(F.inline(F.array(group(FRANCHISE, "f"), group(STANDALONE, "s"))))
+
+
+# ------------------------------------------------- DuckDB reference queries
+# Label ties are broken by the lower id, as in the operators.
+
+REVENUE_BUDGET_POINTS_SQL = """
+WITH f AS (SELECT id, title, budget_musd, revenue_musd, CAST(year(release_date) AS INTEGER) AS release_year
+           FROM catalogue WHERE budget_musd IS NOT NULL AND revenue_musd IS NOT NULL),
+     b AS (SELECT min(release_year) AS lo, max(release_year) AS hi, 1.05 * max(greatest(budget_musd, revenue_musd)) AS ext FROM f),
+     t AS (SELECT id FROM f ORDER BY revenue_musd DESC, id LIMIT 5)
+SELECT f.id, title, budget_musd, revenue_musd, release_year,
+       CASE WHEN release_year IS NULL THEN NULL WHEN hi > lo THEN (release_year - lo)::DOUBLE / (hi - lo) ELSE 0.0 END AS year_scaled,
+       f.id IN (SELECT id FROM t) AS is_top5, ext AS break_even_extent
+FROM f, b
+"""
+
+REVENUE_BUDGET_TREND_SQL = """
+WITH f AS (SELECT budget_musd AS x, revenue_musd AS y FROM catalogue WHERE budget_musd IS NOT NULL AND revenue_musd IS NOT NULL),
+     s AS (SELECT covar_pop(x, y) / var_pop(x) AS slope, avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) AS intercept,
+                  min(x) AS lo, max(x) AS hi FROM f HAVING var_pop(x) > 0)
+SELECT CAST(step AS INTEGER) AS step, lo + step * (hi - lo) / 199 AS budget_musd,
+       intercept + slope * (lo + step * (hi - lo) / 199) AS revenue_musd_fit, slope, intercept
+FROM s, range(0, 200) r(step)
+"""
+
+ROI_BY_GENRE_SQL = f"""
+SELECT genre, avg(roi) AS mean_roi, count(*) AS movie_count
+FROM (SELECT unnest({S.names('genres', distinct=False)}) AS genre, {S.roi()} AS roi FROM catalogue
+      WHERE budget_musd > 0 AND revenue_musd IS NOT NULL)
+GROUP BY genre
+"""
+
+POPULARITY_RATING_POINTS_SQL = """
+WITH f AS (SELECT id, title, vote_average, popularity, vote_count, budget_musd FROM catalogue
+           WHERE vote_average IS NOT NULL AND popularity IS NOT NULL),
+     b AS (SELECT max(vote_count) AS mv, min(budget_musd) AS lo, max(budget_musd) AS hi FROM f),
+     t AS (SELECT id FROM f ORDER BY popularity DESC, id LIMIT 6)
+SELECT id, title, vote_average, popularity,
+       CASE WHEN vote_count IS NULL THEN NULL WHEN mv > 0 THEN vote_count::DOUBLE / mv * 400 + 40 ELSE 40.0 END AS bubble_size,
+       CASE WHEN budget_musd IS NULL THEN NULL WHEN hi > lo THEN (budget_musd - lo) / (hi - lo) ELSE 0.0 END AS budget_scaled,
+       id IN (SELECT id FROM t) AS is_top6
+FROM f, b
+"""
+
+YEARLY_TRENDS_SQL = """
+SELECT CAST(year(release_date) AS INTEGER) AS release_year, count(*) AS movie_count, avg(budget_musd) AS mean_budget_musd,
+       avg(revenue_musd) AS mean_revenue_musd, avg(revenue_musd) - avg(budget_musd) AS mean_profit_musd
+FROM catalogue WHERE budget_musd IS NOT NULL AND revenue_musd IS NOT NULL AND release_date IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+FRANCHISE_ZERO_FILLED_SQL = """
+WITH f AS (SELECT CASE WHEN belongs_to_collection IS NULL
+                         OR regexp_replace(belongs_to_collection, '^\\s+|\\s+$', '', 'g') = '' THEN 'Standalone' ELSE 'Franchise' END AS type,
+                  coalesce(revenue_musd, 0) AS r, coalesce(budget_musd, 0) AS b, coalesce(popularity, 0) AS p,
+                  coalesce(vote_average, 0) AS v FROM catalogue),
+     g AS (SELECT type, count(*) AS n, avg(r) AS r, avg(b) AS b, avg(p) AS p, avg(v) AS v FROM f GROUP BY type)
+SELECT l.type, coalesce(n, 0) AS movie_count, coalesce(r, 0.0) AS mean_revenue_musd, coalesce(b, 0.0) AS mean_budget_musd,
+       coalesce(p, 0.0) AS mean_popularity, coalesce(v, 0.0) AS mean_rating
+FROM (VALUES ('Franchise'), ('Standalone')) l(type) LEFT JOIN g USING (type)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions import money
+from reelframe.functions import sqltext as S
 from reelframe.functions.names import is_blank_spaces, is_blank_ws
 
 FRANCHISE = "Franchise"
@@ -29,3 +30,7 @@ def franchise_type(collection: str = "belongs_to_collection", any_white_space: b
     """'Franchise' when the collection name is present and not blank, else 'Standalone'."""
     blank = is_blank_ws(collection) if any_white_space else is_blank_spaces(collection)
     return F.when(blank, F.lit(STANDALONE)).otherwise(F.lit(FRANCHISE))
+
+
+# DuckDB reference query for enrich(): the catalogue view plus profit and roi.
+ENRICH_PROFIT_ROI_SQL = f"SELECT *, {S.profit()} AS profit_musd, {S.roi()} AS roi FROM catalogue"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.functions import sqltext as S
 from reelframe.functions.names import split_names
 
 
@@ -29,3 +30,7 @@ def pairs_in_sorted(arr: Column) -> Column:
             ),
         )
     )
+
+
+# DuckDB reference query of genre_membership().
+GENRE_MEMBERSHIP_SQL = f"SELECT DISTINCT id, unnest({S.names('genres')}) AS genre FROM catalogue"

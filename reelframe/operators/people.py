@@ -128,3 +128,49 @@ def approx_top_actors(raw: DataFrame, support: float = 0.001) -> DataFrame:
         .agg(F.max("name").alias("name"), F.count(F.lit(1)).alias("credits"))
         .filter(F.col("credits") >= total * support)
     )
+
+
+# ------------------------------------------------- DuckDB reference queries
+
+_CREDITS_SQL = """
+  SELECT id AS film_id, c.id AS person_id, c.name AS name, true AS is_cast, false AS is_crew, false AS is_director
+  FROM (SELECT id, unnest(cast_raw) AS c FROM movies_raw)
+  UNION ALL
+  SELECT id, c.id, c.name, false, true, coalesce(c.job = 'Director', false)
+  FROM (SELECT id, unnest(crew_raw) AS c FROM movies_raw)
+"""
+
+PEOPLE_DIRECTORY_SQL = f"""
+WITH e AS (SELECT * FROM ({_CREDITS_SQL}) WHERE film_id IS NOT NULL AND person_id IS NOT NULL),
+     roles AS (SELECT person_id, count(DISTINCT film_id) FILTER (WHERE is_cast) AS cast_films,
+                      count(DISTINCT film_id) FILTER (WHERE is_crew) AS crew_films,
+                      count(DISTINCT film_id) FILTER (WHERE is_director) AS directed_films FROM e GROUP BY 1),
+     nc AS (SELECT person_id, name, count(*) AS n FROM e WHERE name IS NOT NULL GROUP BY 1, 2),
+     best AS (SELECT person_id, (list(name ORDER BY n DESC, name))[1] AS name FROM nc GROUP BY 1)
+SELECT person_id, best.name, cast_films, crew_films, directed_films FROM roles LEFT JOIN best USING (person_id)
+"""
+
+PERSON_NAME_VARIANTS_SQL = f"""
+WITH e AS (SELECT * FROM ({_CREDITS_SQL}) WHERE person_id IS NOT NULL AND name IS NOT NULL)
+SELECT person_id, list_sort(list(DISTINCT name)) AS names, CAST(count(DISTINCT name) AS INTEGER) AS variants,
+       count(DISTINCT film_id) AS films
+FROM e GROUP BY person_id HAVING count(DISTINCT name) >= 2
+"""
+
+CREW_DEPARTMENT_BREAKDOWN_SQL = """
+WITH d AS (SELECT DISTINCT c.department AS department, c.job AS job, id AS film_id, c.id AS person_id
+           FROM (SELECT id, unnest(crew_raw) AS c FROM movies_raw) WHERE id IS NOT NULL)
+SELECT department, job, count(*) AS credits, count(DISTINCT person_id) AS people, count(DISTINCT film_id) AS films
+FROM d GROUP BY department, job
+"""
+
+CAST_GENDER_SHARE_SQL = """
+WITH f AS (SELECT DISTINCT id AS film_id,
+                  CASE WHEN regexp_full_match(substr(release_date, 1, 4), '[0-9]{4}')
+                       THEN CAST(floor(CAST(substr(release_date, 1, 4) AS INTEGER) / 10) * 10 AS INTEGER) END AS decade
+           FROM movies_raw WHERE id IS NOT NULL),
+     c AS (SELECT DISTINCT id AS film_id, c.id AS person_id, c.gender AS gender
+           FROM (SELECT id, unnest(cast_raw) AS c FROM movies_raw) WHERE id IS NOT NULL AND c.id IS NOT NULL),
+     g AS (SELECT decade, gender, count(*) AS credits FROM c JOIN f USING (film_id) GROUP BY decade, gender)
+SELECT decade, gender, credits, credits / sum(credits) OVER (PARTITION BY decade) AS share FROM g
+"""

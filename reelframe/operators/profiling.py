@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.names import join_field, strip_ws
+from reelframe.schemas import RAW_COLUMNS
+
+
+def profiled_columns() -> dict[str, F.Column]:
+    """The five flattened list columns as they read before any repair."""
+    return {
+        "collection_name": F.col("belongs_to_collection.name"),
+        "genres": join_field("genres"),
+        "spoken_languages": join_field("spoken_languages", "english_name"),
+        "production_countries": join_field("production_countries"),
+        "production_companies": join_field("production_companies"),
+    }
 
-PROFILED = {
-    "collection_name": F.col("belongs_to_collection.name"),
-    "genres": join_field("genres"),
-    "spoken_languages": join_field("spoken_languages", "english_name"),
-    "production_countries": join_field("production_countries"),
-    "production_companies": join_field("production_companies"),
-}
 
 # Release statuses the movie-details service uses.
 KNOWN_STATUSES = ["Released", "Post Production", "In Production", "Planned", "Rumored", "Canceled"]
@@ -26,7 +31,7 @@ def raw_value_counts(raw: DataFrame, top: int = 20) -> DataFrame:
     counted in a single scan; a window group limit keeps `top` rows per
     column before the final shuffle.
     """
-    pairs = F.array(*[F.struct(F.lit(k).alias("column_name"), v.alias("value")) for k, v in PROFILED.items()])
+    pairs = F.array(*[F.struct(F.lit(k).alias("column_name"), v.alias("value")) for k, v in profiled_columns().items()])
     counts = raw.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
     w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc_nulls_first())
     return counts.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= top).drop("_pos")
@@ -78,3 +83,30 @@ def validate_raw_records(raw: DataFrame) -> DataFrame:
         .groupBy("id", "rule")
         .agg(F.count(F.lit(1)).alias("failing_rows"))
     )
+
+
+# ------------------------------------------------- DuckDB reference queries
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, count(*) AS row_count, "
+    f"CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE \"{c}\" IS NULL))::DOUBLE / count(*) END AS null_share FROM movies_raw"
+    for c in RAW_COLUMNS
+)
+
+VALIDATE_RAW_RECORDS_SQL = """
+WITH r AS (
+  SELECT id, list_filter([
+    CASE WHEN id IS NULL THEN 'null_id' END,
+    CASE WHEN title IS NULL OR regexp_replace(title, '^\\s+|\\s+$', '', 'g') = '' THEN 'bad_title' END,
+    CASE WHEN release_date IS NOT NULL AND release_date <> '' AND NOT coalesce(
+         regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(release_date AS DATE) IS NOT NULL, false)
+         THEN 'bad_date' END,
+    CASE WHEN coalesce(budget < 0, false) OR coalesce(revenue < 0, false) THEN 'negative_money' END,
+    CASE WHEN coalesce(vote_average < 0 OR vote_average > 10, false) THEN 'rating_range' END,
+    CASE WHEN coalesce(vote_count = 0 AND vote_average IS NOT NULL AND vote_average <> 0, false) THEN 'votes_without_count' END,
+    CASE WHEN status IS NULL OR status NOT IN ('Released', 'Post Production', 'In Production', 'Planned', 'Rumored', 'Canceled')
+         THEN 'bad_status' END,
+    CASE WHEN imdb_id IS NOT NULL AND NOT regexp_full_match(imdb_id, 'tt[0-9]{7,8}') THEN 'bad_imdb_id' END
+  ], lambda x: x IS NOT NULL) AS rules FROM movies_raw)
+SELECT id, rule, count(*) AS failing_rows FROM (SELECT id, unnest(rules) AS rule FROM r) GROUP BY id, rule
+"""

@@ -248,3 +248,60 @@ def resume_pending_ids(requests: DataFrame, responses: DataFrame) -> DataFrame:
         .filter(~F.col("_any"))
         .drop("_any")
     )
+
+
+# ------------------------------------------------- DuckDB reference queries
+
+_OK_BODY = "(http_status = 200 AND coalesce((CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT', false))"
+
+_PER_REQUEST_SQL = f"""
+  SELECT request_id, any_value(run_id) AS run_id, any_value(movie_id) AS movie_id,
+         CASE WHEN bool_or({_OK_BODY}) THEN 'accepted'
+              WHEN bool_or(coalesce(http_status = 200, false)) THEN 'rejected'
+              WHEN arg_max(http_status, attempt) BETWEEN 400 AND 499 AND arg_max(http_status, attempt) <> 429 THEN 'skipped'
+              ELSE 'failed' END AS outcome,
+         CAST(count(DISTINCT attempt) AS INTEGER) AS attempts,
+         (list(http_status ORDER BY attempt DESC))[1] AS final_status,
+         sum(latency_ms) AS latency_sum, count(*) AS response_rows,
+         epoch_us((list(fetched_at ORDER BY attempt DESC))[1]) - epoch_us((list(fetched_at ORDER BY attempt))[1]) AS wait_us
+  FROM (SELECT DISTINCT * FROM api_responses) GROUP BY request_id
+"""
+
+TRIAGE_RESPONSES_SQL = f"SELECT request_id, run_id, movie_id, outcome, attempts, final_status FROM ({_PER_REQUEST_SQL})"
+
+FETCH_SUMMARY_SQL = f"""
+WITH o AS ({_PER_REQUEST_SQL}),
+     r AS (SELECT q.run_id, q.movie_id, coalesce(o.outcome, 'unanswered') AS outcome FROM fetch_requests q LEFT JOIN o USING (request_id)),
+     resp AS (SELECT run_id, count(DISTINCT response_id) AS responses FROM api_responses GROUP BY 1),
+     s AS (SELECT run_id, count(DISTINCT movie_id) AS requested_ids,
+                  count(DISTINCT movie_id) FILTER (WHERE outcome = 'accepted') AS accepted_ids,
+                  count(DISTINCT movie_id) FILTER (WHERE outcome = 'skipped') AS skipped_ids,
+                  count(DISTINCT movie_id) FILTER (WHERE outcome = 'failed') AS failed_ids,
+                  count(DISTINCT movie_id) FILTER (WHERE outcome = 'rejected') AS rejected_ids,
+                  count(DISTINCT movie_id) FILTER (WHERE outcome = 'unanswered') AS unanswered_ids,
+                  count(*) AS requests FROM r GROUP BY 1)
+SELECT s.*, coalesce(resp.responses, 0) AS responses FROM s LEFT JOIN resp USING (run_id)
+"""
+
+RETRY_PROFILE_SQL = f"""
+SELECT run_id, outcome, attempts, count(*) AS requests, count(DISTINCT movie_id) AS movies,
+       sum(latency_sum) / sum(response_rows) AS mean_latency_ms, sum(wait_us) / 1e6 AS total_wait_s
+FROM ({_PER_REQUEST_SQL}) GROUP BY 1, 2, 3
+"""
+
+QUARANTINE_BAD_PAYLOADS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM api_responses WHERE http_status = 200),
+     r AS (SELECT *, CASE
+             WHEN NOT coalesce((CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT', false) THEN 'invalid_json'
+             WHEN coalesce(json_type(body, '$.id') NOT IN ('BIGINT', 'UBIGINT'), true)
+                  OR try_cast(json_extract_string(body, '$.id') AS BIGINT) IS DISTINCT FROM movie_id THEN 'id_mismatch' END AS reason
+           FROM d)
+SELECT response_id, request_id, movie_id, fetched_at, CAST(coalesce(length(body), 0) AS INTEGER) AS body_chars, reason
+FROM r WHERE reason IS NOT NULL
+"""
+
+RESUME_PENDING_IDS_SQL = """
+SELECT run_id, movie_id, min(requested_at) AS first_requested_at, count(*) AS requests
+FROM fetch_requests q GROUP BY run_id, movie_id
+HAVING NOT bool_or(request_id IN (SELECT request_id FROM api_responses))
+"""

@@ -58,3 +58,17 @@ def search_actor_director(
         .select("id", "title", "release_date", "runtime", "vote_average", "director", "cast")
         .orderBy(F.col("runtime").asc_nulls_first(), "id")
     )
+
+
+# DuckDB reference queries of the two preset searches.
+SEARCH_GENRES_ACTOR_SQL = """
+SELECT id, title, release_date, genres, vote_average, vote_count, "cast" FROM catalogue
+WHERE contains(genres, 'Science Fiction') AND contains(genres, 'Action') AND contains("cast", 'Bruce Willis')
+ORDER BY vote_average DESC NULLS LAST, id
+"""
+
+SEARCH_ACTOR_DIRECTOR_SQL = """
+SELECT id, title, release_date, runtime, vote_average, director, "cast" FROM catalogue
+WHERE contains("cast", 'Uma Thurman') AND contains(director, 'Quentin Tarantino')
+ORDER BY runtime ASC NULLS FIRST, id
+"""

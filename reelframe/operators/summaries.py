@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelframe.functions.money import exact_mean, exact_sum
+from reelframe.functions import sqltext as S
+from reelframe.functions.money import exact_mean, exact_sum, round_units, units
 from reelframe.functions.names import is_blank_spaces, split_names
 from reelframe.operators.enrich import FRANCHISE, enrich, franchise_type, roi_col
 from reelframe.operators.genres import genre_list, pairs_in_sorted
@@ -372,7 +373,6 @@ def busiest_years(catalogue: DataFrame) -> DataFrame:
 
 def running_yearly_revenue(catalogue: DataFrame) -> DataFrame:
     """Revenue per release year and its running total over the years."""
-    from reelframe.functions.money import round_units, units
 
     per_year = (
         catalogue.filter(F.col("release_date").isNotNull())
@@ -434,7 +434,6 @@ def approx_distinct_cast_by_year(catalogue: DataFrame, rsd: float = 0.01) -> Dat
 
 def catalogue_summary(catalogue: DataFrame) -> DataFrame:
     """One row of headline statistics; every statistic skips nulls."""
-    from reelframe.functions.money import round_units, units
 
     films = enrich(catalogue)
     return films.agg(
@@ -503,3 +502,202 @@ def film_listing(catalogue: DataFrame) -> DataFrame:
     return catalogue.select(
         "id", "title", _year().alias("release_year"), "budget_musd", "revenue_musd", "vote_average"
     ).orderBy(F.col("revenue_musd").desc_nulls_last(), "id")
+
+
+# ------------------------------------------------- DuckDB reference queries
+# Each states the result of the operator of the same name over the
+# catalogue view, with the same exact rounding; tests compare the two.
+
+_ROI = S.roi()
+_FRANCHISE = "(belongs_to_collection IS NOT NULL AND trim(belongs_to_collection) <> '')"
+
+FRANCHISE_VS_STANDALONE_SQL = f"""
+SELECT CASE WHEN {_FRANCHISE} THEN 'Franchise' ELSE 'Standalone' END AS type,
+       count(*) AS movie_count,
+       {S.exact_mean('revenue_musd', 2, 2)} AS mean_revenue_musd,
+       round(quantile_disc(roi, 0.5), 4) AS median_roi,
+       {S.exact_mean('budget_musd', 2, 2)} AS mean_budget_musd,
+       {S.exact_mean('popularity', 4)} AS mean_popularity,
+       {S.exact_mean('vote_average', 3)} AS mean_rating
+FROM (SELECT *, {_ROI} AS roi FROM catalogue) GROUP BY 1 ORDER BY 1
+"""
+
+FRANCHISE_LEADERBOARD_SQL = f"""
+SELECT belongs_to_collection, count(*) AS movie_count,
+       {S.exact_sum('budget_musd')} AS total_budget_musd, {S.exact_mean('budget_musd', 2, 2)} AS mean_budget_musd,
+       {S.exact_sum('revenue_musd')} AS total_revenue_musd, {S.exact_mean('revenue_musd', 2, 2)} AS mean_revenue_musd,
+       {S.exact_mean('vote_average', 3)} AS mean_rating
+FROM catalogue WHERE {_FRANCHISE} GROUP BY belongs_to_collection
+"""
+
+FRANCHISE_SHARE_SQL = f"""
+SELECT count(*) AS films, count(*) FILTER (WHERE {_FRANCHISE}) AS franchise_films,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE {_FRANCHISE}))::DOUBLE / count(*) END AS share
+FROM catalogue
+"""
+
+FRANCHISE_TIMELINE_SQL = f"""
+SELECT belongs_to_collection, count(*) AS films, count(release_date) AS dated_films,
+       CAST(min(year(release_date)) AS INTEGER) AS first_year, CAST(max(year(release_date)) AS INTEGER) AS last_year,
+       CAST(max(year(release_date)) - min(year(release_date)) AS INTEGER) AS span_years,
+       (list(id ORDER BY release_date, id) FILTER (WHERE release_date IS NOT NULL))[1] AS first_film_id,
+       (list(id ORDER BY release_date DESC, id) FILTER (WHERE release_date IS NOT NULL))[1] AS latest_film_id
+FROM catalogue WHERE {_FRANCHISE} GROUP BY belongs_to_collection
+"""
+
+DIRECTOR_LEADERBOARD_SQL = f"""
+SELECT director_name, count(*) AS total_movies, {S.exact_sum('revenue_musd')} AS total_revenue_musd,
+       {S.exact_mean('vote_average', 3)} AS mean_rating
+FROM (SELECT unnest({S.names('director', trim='none', distinct=False)}) AS director_name, revenue_musd, vote_average FROM catalogue)
+GROUP BY director_name
+"""
+
+DIRECTOR_GENRE_PROFILE_SQL = f"""
+WITH fd AS (SELECT id, vote_average, {S.names('genres')} AS gs, unnest({S.names('director')}) AS director_name FROM catalogue),
+     tot AS (SELECT director_name, count(*) AS n FROM fd GROUP BY 1),
+     pg AS (SELECT director_name, unnest(gs) AS genre, id, vote_average FROM fd)
+SELECT pg.director_name, genre, count(*) AS films, avg(vote_average) AS mean_rating, count(*) / any_value(tot.n) AS share
+FROM pg JOIN tot USING (director_name) GROUP BY pg.director_name, genre
+"""
+
+DIRECTOR_ACTOR_PAIRS_SQL = f"""
+WITH f AS (SELECT revenue_musd, year(release_date) AS y, unnest({S.names('director')}) AS director_name,
+                  {S.names('"cast"')} AS actors FROM catalogue),
+     p AS (SELECT director_name, unnest(actors) AS actor_name, revenue_musd, y FROM f)
+SELECT director_name, actor_name, count(*) AS films, {S.exact_sum('revenue_musd')} AS total_revenue_musd,
+       CAST(min(y) AS INTEGER) AS first_year, CAST(max(y) AS INTEGER) AS last_year
+FROM p GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+ACTOR_LEADERBOARD_SQL = f"""
+SELECT name, count(*) AS films, {S.exact_sum('revenue_musd')} AS total_revenue_musd, {S.exact_mean('vote_average', 3)} AS mean_rating
+FROM (SELECT unnest({S.names('"cast"')}) AS name, revenue_musd, vote_average FROM catalogue) GROUP BY name
+"""
+
+COMPANY_LEADERBOARD_SQL = f"""
+SELECT company, count(*) AS films, {S.exact_sum('budget_musd')} AS total_budget_musd,
+       {S.exact_sum('revenue_musd')} AS total_revenue_musd, avg(roi) AS mean_roi
+FROM (SELECT unnest({S.names('production_companies')}) AS company, budget_musd, revenue_musd, {_ROI} AS roi FROM catalogue)
+GROUP BY company
+"""
+
+LANGUAGE_SUMMARY_SQL = f"""
+SELECT original_language, count(*) AS films, {S.exact_sum('revenue_musd')} AS total_revenue_musd,
+       avg(vote_average) AS mean_rating,
+       count(*) FILTER (WHERE len(list_filter(string_split(coalesce(spoken_languages, ''), '|'), lambda x: x <> '')) >= 2) AS multilingual_films
+FROM catalogue WHERE original_language IS NOT NULL GROUP BY original_language
+"""
+
+COUNTRY_SUMMARY_SQL = f"""
+SELECT country, count(*) AS films, count(*) FILTER (WHERE n >= 2) AS co_productions, {S.exact_sum('revenue_musd')} AS total_revenue_musd
+FROM (SELECT unnest(cs) AS country, len(cs) AS n, revenue_musd FROM (SELECT {S.names('production_countries')} AS cs, revenue_musd FROM catalogue))
+GROUP BY country
+"""
+
+GENRE_FREQUENCY_SQL = f"""
+SELECT genre, count(*) AS films, count(*) / (SELECT count(*) FROM catalogue) AS share
+FROM (SELECT unnest({S.names('genres')}) AS genre FROM catalogue) GROUP BY genre
+"""
+
+GENRE_BREADTH_SQL = f"""
+SELECT (SELECT count(DISTINCT g) FROM (SELECT unnest({S.names('genres')}) AS g FROM catalogue)) AS distinct_genres,
+       count(*) FILTER (WHERE len({S.names('genres')}) > 0) AS films_with_genres,
+       avg(CASE WHEN genres IS NOT NULL THEN len({S.names('genres')}) END) AS mean_genres_per_film
+FROM catalogue
+"""
+
+GENRE_OVERLAP_SQL = f"""
+WITH m AS (SELECT id, unnest({S.names('genres')}) AS g FROM catalogue)
+SELECT a.g AS genre_a, b.g AS genre_b, count(*) AS films FROM m a JOIN m b ON a.id = b.id AND a.g < b.g GROUP BY 1, 2
+"""
+
+GENRE_YEAR_TRENDS_SQL = f"""
+SELECT genre, CAST(y AS INTEGER) AS release_year, count(*) AS films, {S.exact_sum('revenue_musd')} AS total_revenue_musd,
+       avg(roi) AS mean_roi, avg(vote_average) AS mean_rating
+FROM (SELECT unnest({S.names('genres')}) AS genre, year(release_date) AS y, revenue_musd, {_ROI} AS roi, vote_average
+      FROM catalogue WHERE release_date IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+TOP_CAST_PER_GENRE_SQL = f"""
+WITH f AS (SELECT {S.names('genres')} AS gs, {S.names('"cast"')} AS names FROM catalogue),
+     g AS (SELECT unnest(gs) AS genre, names FROM f),
+     p AS (SELECT genre, unnest(names) AS name FROM g),
+     c AS (SELECT genre, name, count(*) AS films FROM p GROUP BY 1, 2),
+     r AS (SELECT *, CAST(rank() OVER (PARTITION BY genre ORDER BY films DESC) AS INTEGER) AS rank FROM c)
+SELECT genre, name, films, rank FROM r WHERE rank <= 3
+"""
+
+REVENUE_BUDGET_FIT_BY_GENRE_SQL = f"""
+SELECT genre, count(*) AS n,
+       CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(y, x) END AS r
+FROM (SELECT unnest({S.names('genres')}) AS genre, budget_musd AS x, revenue_musd AS y FROM catalogue
+      WHERE budget_musd IS NOT NULL AND revenue_musd IS NOT NULL)
+GROUP BY genre
+"""
+
+BUSIEST_YEARS_SQL = """
+SELECT CAST(y AS INTEGER) AS release_year, count(*) AS films, CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
+FROM (SELECT year(release_date) AS y FROM catalogue WHERE release_date IS NOT NULL) GROUP BY y
+"""
+
+RUNNING_YEARLY_REVENUE_SQL = f"""
+WITH y AS (SELECT CAST(year(release_date) AS INTEGER) AS release_year, count(*) AS films,
+                  coalesce(sum({S.units('revenue_musd', 2)}), 0) AS c
+           FROM catalogue WHERE release_date IS NOT NULL GROUP BY 1)
+SELECT release_year, films, c / 100.0 AS revenue_musd, (sum(c) OVER (ORDER BY release_year)) / 100.0 AS cumulative_revenue_musd FROM y
+"""
+
+RELEASE_CALENDAR_SQL = """
+SELECT CAST(month(release_date) AS INTEGER) AS month, count(*) AS films, avg(revenue_musd) AS mean_revenue_musd, avg(vote_average) AS mean_rating
+FROM catalogue WHERE release_date IS NOT NULL GROUP BY 1
+"""
+
+RUNTIME_DISTRIBUTION_SQL = """
+SELECT runtime - (((runtime % 10) + 10) % 10) AS bin_start, count(*) AS films, avg(vote_average) AS mean_rating
+FROM catalogue WHERE runtime IS NOT NULL GROUP BY 1
+"""
+
+POPULARITY_RATING_HEATMAP_SQL = """
+SELECT CAST(CASE WHEN vote_average = 10 THEN 9 ELSE floor(vote_average) END AS INTEGER) AS rating_bin,
+       CAST(floor(log10(popularity)) AS INTEGER) AS pop_bin, count(*) AS films, avg(vote_count) AS mean_vote_count
+FROM catalogue WHERE vote_average IS NOT NULL AND popularity > 0 GROUP BY 1, 2
+"""
+
+CATALOGUE_SUMMARY_SQL = f"""
+SELECT count(*) AS film_count, {S.exact_sum('revenue_musd')} AS total_revenue_musd, {S.exact_sum('budget_musd')} AS total_budget_musd,
+       avg(revenue_musd) AS mean_revenue_musd, avg(budget_musd) AS mean_budget_musd, avg(profit) AS mean_profit_musd,
+       avg(roi) AS mean_roi, avg(vote_average) AS mean_rating, avg(runtime) AS mean_runtime, avg(popularity) AS mean_popularity,
+       median(vote_average) AS median_rating, CAST(min(year(release_date)) AS INTEGER) AS first_year,
+       CAST(max(year(release_date)) AS INTEGER) AS last_year, min(vote_count) AS min_vote_count,
+       count(*) FILTER (WHERE roi > 1) AS above_break_even
+FROM (SELECT *, {S.profit()} AS profit, {_ROI} AS roi FROM catalogue)
+"""
+
+CORRELATIONS_SQL = """
+SELECT CASE WHEN count(*) FILTER (WHERE popularity IS NOT NULL AND vote_average IS NOT NULL) >= 2
+             AND var_pop(CASE WHEN vote_average IS NOT NULL THEN popularity END) > 0
+             AND var_pop(CASE WHEN popularity IS NOT NULL THEN vote_average END) > 0
+            THEN corr(popularity, vote_average) END AS corr_popularity_rating,
+       count(*) FILTER (WHERE popularity IS NOT NULL AND vote_average IS NOT NULL) AS n_popularity_rating,
+       CASE WHEN count(*) FILTER (WHERE budget_musd IS NOT NULL AND revenue_musd IS NOT NULL) >= 2
+             AND var_pop(CASE WHEN revenue_musd IS NOT NULL THEN budget_musd END) > 0
+             AND var_pop(CASE WHEN budget_musd IS NOT NULL THEN revenue_musd END) > 0
+            THEN corr(budget_musd, revenue_musd) END AS corr_budget_revenue,
+       count(*) FILTER (WHERE budget_musd IS NOT NULL AND revenue_musd IS NOT NULL) AS n_budget_revenue
+FROM catalogue
+"""
+
+OUTLIER_FILMS_SQL = f"""
+WITH f AS (SELECT id, title, CAST(year(release_date) AS INTEGER) AS release_year, {_ROI} AS roi FROM catalogue),
+     g AS (SELECT *, count(*) OVER w AS n, avg(roi) OVER w AS m, stddev_pop(roi) OVER w AS sd
+           FROM f WHERE roi IS NOT NULL AND release_year IS NOT NULL WINDOW w AS (PARTITION BY release_year))
+SELECT release_year, id, title, roi, (roi - m) / sd AS z FROM g WHERE n >= 5 AND sd > 0 AND abs((roi - m) / sd) > 3
+"""
+
+FILM_LISTING_SQL = """
+SELECT id, title, CAST(year(release_date) AS INTEGER) AS release_year, budget_musd, revenue_musd, vote_average
+FROM catalogue ORDER BY revenue_musd DESC NULLS LAST, id
+"""
