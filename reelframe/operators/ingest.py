@@ -42,3 +42,10 @@ def latest_per_film(records: DataFrame) -> DataFrame:
 def ingest_movies(responses: DataFrame) -> DataFrame:
     """Response log to the raw film table, one row per film id."""
     return latest_per_film(parse_records(responses))
+
+
+def ingest_accepted(accepted: DataFrame) -> DataFrame:
+    """Raw film table from responses already judged usable (see response_verdicts)."""
+    v = parse_body("body")
+    records = accepted.select("response_id", "fetched_at", *record_columns(v))
+    return latest_per_film(records)

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.functions.names import split_names
 from reelframe.session import checkpoint_root
 
 CLUSTER_FEATURES = ["budget_musd", "revenue_musd", "vote_average", "vote_count", "popularity", "runtime"]
@@ -106,8 +105,8 @@ def movie_clusters(catalogue: DataFrame, k: int = 8, seed: int = 7, max_rounds:
     return feats.select("id", _nearest(centers).cast("int").alias("cluster"))
 
 
-def _features(films: DataFrame, with_revenue: bool = False) -> DataFrame:
-    out = films.select(
+def _features(films: DataFrame) -> DataFrame:
+    return films.select(
         "id",
         "revenue_musd",
         "budget_musd",
@@ -116,21 +115,19 @@ def _features(films: DataFrame, with_revenue: bool = False) -> DataFrame:
         F.log10(F.coalesce(F.col("vote_count"), F.lit(0)).cast("double") + 1).alias("log_votes"),
         F.coalesce(F.col("runtime").cast("double"), F.lit(0.0)).alias("runtime_f"),
         F.coalesce(F.col("vote_average"), F.lit(0.0)).alias("rating_f"),
-        F.col("vote_average").isNull().cast("double").alias("rating_missing"),
-        split_names("genres", trim="ws").alias("genre_list"),
     )
-    return out
 
 
 def _is_test(id_col: str = "id") -> Column:
     return F.pmod(F.col(id_col), F.lit(5)) == 0
 
 
-_INPUTS = ["log_budget", "log_popularity", "log_votes", "runtime_f", "rating_f", "rating_missing", "genre_vec"]
+REVENUE_INPUTS = ["log_budget", "log_popularity", "log_votes"]
 
 
-def revenue_model(catalogue: DataFrame, seed: int = 11) -> DataFrame:
-    """Gradient-boosted trees predicting log10 revenue; predictions for held-out films."""
+def revenue_model(catalogue: DataFrame) -> DataFrame:
+    """Log-log linear regression of revenue on budget, popularity and votes
+    (box-office elasticities); predictions for held-out films."""
     films = catalogue.filter(
         (F.col("budget_musd") > 0)
         & (F.col("revenue_musd") > 0)
@@ -141,9 +138,8 @@ def revenue_model(catalogue: DataFrame, seed: int = 11) -> DataFrame:
     data = _features(films).withColumn("label", F.log10("revenue_musd"))
     pipe = Pipeline(
         stages=[
-            CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0),
-            VectorAssembler(inputCols=_INPUTS, outputCol="features"),
-            GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=4, stepSize=0.1, seed=seed),
+            VectorAssembler(inputCols=REVENUE_INPUTS, outputCol="features"),
+            LinearRegression(featuresCol="features", labelCol="label"),
         ]
     )
     model = pipe.fit(data.filter(~_is_test()))

@@ -162,6 +162,24 @@ def quarantine_reasons(responses: DataFrame) -> DataFrame:
     )
 
 
+def response_verdicts(responses: DataFrame) -> DataFrame:
+    """Every distinct status-200 response with its verdict, from one parse of the body.
+
+    verdict: 'accepted' (a film record for the requested id), 'invalid_json'
+    or 'id_mismatch'.  The accepted responses table is the rows whose body is
+    one JSON object (accepted and id_mismatch); the rejected table is
+    invalid_json; the quarantine is everything not accepted.
+    """
+    v = parse_body("body")
+    body_id = integer_field(v, "$.id")
+    verdict = (
+        F.when(~is_object(v), "invalid_json")
+        .when(body_id.isNull() | (body_id != F.col("movie_id")), "id_mismatch")
+        .otherwise("accepted")
+    )
+    return responses.filter(F.col("http_status") == 200).withColumn("verdict", verdict).dropDuplicates(["response_id"])
+
+
 def quarantine_bad_payloads(responses: DataFrame) -> DataFrame:
     return quarantine_reasons(responses).select(
         "response_id",

@@ -53,50 +53,58 @@ def as_long_table(outputs: dict[str, DataFrame]) -> DataFrame:
 def _stage(path: str) -> dict[str, str]:
     base = path.rstrip("/")
     return {
+        "verdicts": f"{base}/response_verdicts",
         "raw": f"{base}/raw",
         "clean": f"{base}/clean",
-        "accepted": f"{base}/responses_accepted",
-        "rejected": f"{base}/responses_rejected",
-        "quarantine": f"{base}/quarantine",
         "results": f"{base}/results",
     }
 
 
+def published_results(clean: DataFrame) -> dict[str, DataFrame]:
+    """Rankings, searches, summaries and chart tables computed from the clean catalogue."""
+    results = {"kpi_board": rankings.kpi_board(clean)}
+    results.update(analysis_stage(clean))
+    results.update(chart_stage(clean))
+    return results
+
+
 def full_run(spark: SparkSession, requests: DataFrame, responses_log: DataFrame, out_dir: str) -> DataFrame:
     """Response log -> raw checkpoint -> clean catalogue -> every published result.
 
-    Resumes from the newest existing checkpoint: with a clean checkpoint the
-    earlier stages are not read at all; with only a raw one, ingestion is
-    skipped.  An empty ingestion writes nothing and returns an empty typed
-    catalogue.  Returns the clean catalogue as read back from its checkpoint.
+    Stages and what they write under out_dir:
+
+    - response_verdicts: the distinct successful responses with their verdict
+      (accepted / invalid_json / id_mismatch), partitioned by verdict, so the
+      accepted, rejected and quarantined tables are its partitions.  Bodies
+      are parsed once here.
+    - raw: one typed raw record per film from the accepted responses.
+    - clean: the clean catalogue.
+    - results: the KPI board, both searches, three summaries and six chart
+      tables, committed together as one version.
+
+    Resumes from the newest committed checkpoint: with a clean checkpoint
+    the earlier stages are not read at all; with only a raw one, the log is
+    not read.  An empty stage commits nothing (existing checkpoints stay as
+    they were) and returns an empty typed catalogue.  Returns the clean
+    catalogue as read back from its checkpoint.
     """
+    del requests  # ingestion reads only the response log; requests drive the fetcher
     paths = _stage(out_dir)
-    if checkpoints.exists(spark, paths["clean"]):
-        return checkpoints.read_checkpoint(spark, paths["clean"], CLEAN_SCHEMA)
-
-    if checkpoints.exists(spark, paths["raw"]):
+    empty = spark.createDataFrame([], CLEAN_SCHEMA)
+    if not checkpoints.exists(spark, paths["clean"]):
+        if not checkpoints.exists(spark, paths["raw"]):
+            if checkpoints.write_checkpoint(
+                responses.response_verdicts(responses_log), paths["verdicts"], partition_by=["verdict"], skip_if_empty=True
+            ) is None:
+                return empty
+            verdicts = checkpoints.read_checkpoint(spark, paths["verdicts"])
+            accepted = verdicts.filter(F.col("verdict") == "accepted")
+            if checkpoints.write_checkpoint(ingest.ingest_accepted(accepted), paths["raw"], skip_if_empty=True) is None:
+                return empty
         raw = checkpoints.read_checkpoint(spark, paths["raw"], RAW_SCHEMA)
-    else:
-        del requests  # the fetch stage's inputs; ingestion only needs the log
-        raw = ingest.ingest_movies(responses_log)
-        if raw.isEmpty():
-            return spark.createDataFrame([], CLEAN_SCHEMA)
-        accepted, rejected = responses.split_responses(responses_log)
-        checkpoints.write_checkpoint(accepted, paths["accepted"])
-        checkpoints.write_checkpoint(rejected, paths["rejected"])
-        checkpoints.write_checkpoint(responses.quarantine_reasons(responses_log), paths["quarantine"])
-        checkpoints.write_checkpoint(raw, paths["raw"])
-        raw = checkpoints.read_checkpoint(spark, paths["raw"], RAW_SCHEMA)
-
-    clean = cleaning.clean_records(raw)
-    if clean.isEmpty():
-        return spark.createDataFrame([], CLEAN_SCHEMA)
-    checkpoints.write_checkpoint(clean, paths["clean"])
+        if checkpoints.write_checkpoint(cleaning.clean_records(raw), paths["clean"], skip_if_empty=True) is None:
+            return empty
     clean = checkpoints.read_checkpoint(spark, paths["clean"], CLEAN_SCHEMA)
-
-    results = {"kpi_board": rankings.kpi_board(clean)}
-    results.update(analysis_stage(clean))
-    results.update(chart_stage(clean))
-    for name, df in results.items():
-        checkpoints.write_checkpoint(df, f"{paths['results']}/{name}")
+    if not checkpoints.exists(spark, paths["results"]):
+        checkpoints.write_checkpoint_set(published_results(clean), paths["results"])
     return clean

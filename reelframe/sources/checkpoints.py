@@ -60,12 +60,21 @@ def read_checkpoint(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.parquet(f"{path.rstrip('/')}/v{version}")
 
 
-def write_checkpoint(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+def _commit(spark: SparkSession, path: str, version: str, rows: int | None) -> None:
+    spark.createDataFrame([(version, None, rows)], _COMMIT_SCHEMA).withColumn(
+        "committed_at", F.current_timestamp()
+    ).coalesce(1).write.mode("append").parquet(_commits_path(path))
+
+
+def write_checkpoint(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, skip_if_empty: bool = False
+) -> str | None:
     """Write df as a new version of the checkpoint at path; return the version.
 
-    Types are kept as they are (nested and all-null columns included).
-    If the write fails, no version is logged and readers keep seeing the
-    previous one.
+    Types are kept as they are (nested and all-null columns included).  If
+    the write fails, no version is logged and readers keep seeing the
+    previous one.  With skip_if_empty, a version without rows is not
+    committed (readers keep the previous version) and None is returned.
     """
     spark = df.sparkSession
     version = _new_version()
@@ -75,7 +84,27 @@ def write_checkpoint(df: DataFrame, path: str, partition_by: list[str] | None =
     target = f"{path.rstrip('/')}/v{version}"
     writer.parquet(target)
     rows = spark.read.parquet(target).count()
-    spark.createDataFrame(
-        [(version, None, rows)], _COMMIT_SCHEMA
-    ).withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(_commits_path(path))
+    if skip_if_empty and rows == 0:
+        return None
+    _commit(spark, path, version, rows)
+    return version
+
+
+def write_checkpoint_set(frames: dict[str, DataFrame], path: str) -> str:
+    """Write several tables as one version (path/v<id>/<name>/), committed together."""
+    if not frames:
+        raise ValueError("no tables to write")
+    version = _new_version()
+    spark = next(iter(frames.values())).sparkSession
+    for name, df in frames.items():
+        df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/v{version}/{name}")
+    _commit(spark, path, version, None)
     return version
+
+
+def read_checkpoint_member(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One table of the newest committed set written by write_checkpoint_set."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no committed checkpoint at {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/v{version}/{name}")
