@@ -91,7 +91,8 @@ def passes_row_filters(min_non_null: int = MIN_NON_NULL) -> Column:
 
 
 def one_row_per_id(flat: DataFrame, min_non_null: int = MIN_NON_NULL) -> DataFrame:
-    """Drop null ids and keep one row per id.
+    """Drop null ids and keep one row per id, with its filter verdict in a
+    boolean column named by PASSES.
 
     Which duplicate survives is a free choice; this one is deterministic and
     independent of partitioning: a row that passes the later filters wins,
@@ -110,11 +111,20 @@ def one_row_per_id(flat: DataFrame, min_non_null: int = MIN_NON_NULL) -> DataFra
         .groupBy("id")
         .agg(F.max(key).alias("_best"))
     )
-    return best.select("id", *[F.col(f"_best._row.{c}").alias(c) for c in cols if c != "id"])
+    return best.select(
+        "id", *[F.col(f"_best._row.{c}").alias(c) for c in cols if c != "id"], F.col("_best._ok").alias(PASSES)
+    )
+
+
+PASSES = "_passes_filters"
 
 
 def clean_records(raw: DataFrame, min_non_null: int = MIN_NON_NULL) -> DataFrame:
-    """Raw records to the 22-column clean catalogue of released films."""
+    """Raw records to the 22-column clean catalogue of released films.
+
+    The survivor of each id carries its filter verdict from the
+    de-duplication key, so the final filter tests one boolean column.
+    """
     flat = flatten_record(raw)
     survivors = one_row_per_id(flat, min_non_null)
-    return survivors.filter(passes_row_filters(min_non_null)).select(*CLEAN_COLUMNS)
+    return survivors.filter(F.col(PASSES)).select(*CLEAN_COLUMNS)

@@ -456,14 +456,19 @@ def catalogue_summary(catalogue: DataFrame) -> DataFrame:
 
 
 def correlations(catalogue: DataFrame) -> DataFrame:
-    """Pearson correlation of popularity with rating and of budget with revenue."""
+    """Pearson correlation of popularity with rating and of budget with revenue.
+
+    Computed as covariance over the product of deviations, guarded so that a
+    constant column gives null instead of a division error under ANSI mode.
+    """
 
     def pair(x: str, y: str):
         both = F.col(x).isNotNull() & F.col(y).isNotNull()
         px, py = F.when(both, F.col(x)), F.when(both, F.col(y))
         n = F.count_if(both)
-        ok = (n >= 2) & (F.var_pop(px) > 0) & (F.var_pop(py) > 0)
-        return F.when(ok, F.corr(px, py)), n
+        vx, vy = F.var_pop(px), F.var_pop(py)
+        ok = (n >= 2) & (vx > 0) & (vy > 0)
+        return F.when(ok, F.covar_pop(px, py) / F.sqrt(vx * vy)), n
 
     c1, n1 = pair("popularity", "vote_average")
     c2, n2 = pair("budget_musd", "revenue_musd")

@@ -83,7 +83,7 @@ def write_checkpoint(
         writer = writer.partitionBy(*partition_by)
     target = f"{path.rstrip('/')}/v{version}"
     writer.parquet(target)
-    rows = spark.read.parquet(target).count()
+    rows = spark.read.schema(df.schema).parquet(target).count()
     if skip_if_empty and rows == 0:
         return None
     _commit(spark, path, version, rows)

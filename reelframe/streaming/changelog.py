@@ -34,6 +34,10 @@ def run_to_changelog(updates: DataFrame, sink_path: str, checkpoint_path: str, a
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH, F.lit(batch_id)).write.mode("append").parquet(sink_path)
 
+    # An empty typed file first, so the changelog is readable before any group changes.
+    spark = updates.sparkSession
+    spark.createDataFrame([], updates.schema.add(BATCH, "long")).write.mode("append").parquet(sink_path)
+
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(append)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     query = writer.start()

@@ -1,11 +1,16 @@
 """Streaming views of the response log.
 
 Each job reads the log folder as a file stream, keeps its state in Spark's
-state store (with a watermark on fetched_at bounding the de-duplication
-state), writes changed groups to a changelog, and returns the final table
-derived from the changelog.  Copies of a response (same response_id) are
-dropped within the watermark; rows later than the watermark are dropped by
-Spark, so the delay should exceed the lateness of the log.
+state store, writes changed groups to a changelog, and returns the final
+table derived from the changelog.
+
+By default nothing is dropped as late: copies of a response (same
+response_id) are removed with a de-duplication state over all response ids,
+and window counts keep their state, so a row that arrives any time later
+still lands in its window.  When the lateness of the log is bounded, pass
+`delay` (for example "2 days"): a watermark on fetched_at then bounds both
+states, and rows later than the delay are dropped by Spark.  Large states
+belong in the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -17,18 +22,21 @@ from reelframe.functions.payload import integer_field, is_object, number_field,
 from reelframe.operators.responses import status_class
 from reelframe.streaming.changelog import current_values, response_stream, run_to_changelog
 
-DEFAULT_DELAY = "7 days"
+DEFAULT_DELAY: str | None = None
+LOG_FILES = "api_responses*"
 
 
-def _deduped(stream: DataFrame, delay: str) -> DataFrame:
+def _deduped(stream: DataFrame, delay: str | None) -> DataFrame:
+    if delay is None:
+        return stream.dropDuplicates(["response_id"])
     return stream.withWatermark("fetched_at", delay).dropDuplicatesWithinWatermark(["response_id"])
 
 
 def stream_status_windows(
-    spark: SparkSession, folder: str, work_dir: str, delay: str = DEFAULT_DELAY, minutes: int = 10
+    spark: SparkSession, folder: str, work_dir: str, delay: str | None = DEFAULT_DELAY, minutes: int = 10, files: str = LOG_FILES
 ) -> DataFrame:
     """Attempts and distinct films per ten-minute window and status class."""
-    stream = _deduped(response_stream(spark, folder), delay)
+    stream = _deduped(response_stream(spark, folder, files), delay)
     per_movie = stream.groupBy(
         F.window("fetched_at", f"{minutes} minutes").start.alias("window_start"),
         status_class().alias("status_class"),
@@ -45,12 +53,13 @@ def stream_rate_limit_alerts(
     spark: SparkSession,
     folder: str,
     work_dir: str,
-    delay: str = DEFAULT_DELAY,
+    delay: str | None = DEFAULT_DELAY,
     min_attempts: int = 20,
     min_share: float = 0.25,
+    files: str = LOG_FILES,
 ) -> DataFrame:
     """Hours in which more than min_share of at least min_attempts attempts were 429s."""
-    stream = _deduped(response_stream(spark, folder), delay)
+    stream = _deduped(response_stream(spark, folder, files), delay)
     per_movie = stream.groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"), "movie_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.coalesce(F.col("http_status") == 429, F.lit(False))).alias("rate_limited"),
@@ -67,14 +76,14 @@ def stream_rate_limit_alerts(
     )
 
 
-def stream_latest_payloads(spark: SparkSession, folder: str, work_dir: str) -> DataFrame:
+def stream_latest_payloads(spark: SparkSession, folder: str, work_dir: str, files: str = LOG_FILES) -> DataFrame:
     """The latest accepted record of every film, kept as a continuously upserted table.
 
     The latest row is chosen by max((fetched_at, response_id)), which does
     not depend on arrival order, and copies of a response change nothing.
     """
     accepted = (
-        response_stream(spark, folder)
+        response_stream(spark, folder, files)
         .filter(F.col("http_status") == 200)
         .select("movie_id", "response_id", "fetched_at", parse_body("body").alias("v"))
         .filter(is_object("v"))
