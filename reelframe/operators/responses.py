@@ -112,7 +112,8 @@ def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def fetch_summary(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per fetch run: distinct film ids requested and per outcome, requests and responses."""
-    outcomes = request_outcomes(responses).select("request_id", "outcome")
+    answered = request_outcomes(responses)
+    outcomes = answered.select("request_id", "outcome")
     per_request = requests.select("request_id", "run_id", "movie_id").join(outcomes, "request_id", "left").withColumn(
         "outcome", F.coalesce("outcome", F.lit(UNANSWERED))
     )
@@ -125,9 +126,9 @@ def fetch_summary(requests: DataFrame, responses: DataFrame) -> DataFrame:
         *[F.count_if(o).alias(f"{o}_ids") for o in OUTCOMES],
         F.sum("_requests").alias("requests"),
     )
-    responses_per_run = (
-        responses.select("run_id", "response_id").groupBy("run_id").agg(F.count_distinct("response_id").alias("responses"))
-    )
+    # every response belongs to one request, so distinct responses per run are
+    # the sum of each request's distinct response rows (same scan, same shuffle)
+    responses_per_run = answered.groupBy("run_id").agg(F.sum("response_rows").alias("responses"))
     return per_run.join(responses_per_run, "run_id", "left").select(
         "run_id",
         "requested_ids",

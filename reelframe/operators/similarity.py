@@ -20,11 +20,24 @@ from reelframe.functions.names import split_names
 from reelframe.functions.text import normalized_title
 
 
+# Any character that Python's str.split() does not treat as white space.
+_NOT_PY_SPACE = "[^\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
+
+
 def duplicate_titles(catalogue: DataFrame) -> DataFrame:
     """Films sharing a normalised title and release year with another film."""
-    films = catalogue.filter(F.col("release_date").isNotNull()).select(
-        "id", "title", normalized_title("title").alias("norm_title"), F.year("release_date").alias("release_year")
-    ).filter(F.col("norm_title") != "")
+    # A normalised title is empty exactly when the title holds only white
+    # space as Python defines it; testing that in the JVM first keeps the
+    # filter from being evaluated through the Python function a second time.
+    films = (
+        catalogue.filter(F.col("release_date").isNotNull() & F.col("title").rlike(_NOT_PY_SPACE))
+        .select(
+            "id",
+            "title",
+            F.coalesce(normalized_title("title"), F.lit("")).alias("norm_title"),
+            F.year("release_date").alias("release_year"),
+        )
+    )
     groups = (
         films.groupBy("norm_title", "release_year")
         .agg(F.count(F.lit(1)).alias("group_size"))

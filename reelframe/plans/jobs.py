@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.operators import charts, cleaning, enrich, ingest, rankings, responses, search, summaries
+from reelframe.operators import charts, cleaning, enrich, ingest, profiling, publish, rankings, responses, search, summaries
 from reelframe.schemas import CLEAN_SCHEMA, RAW_SCHEMA
-from reelframe.sources import checkpoints
+from reelframe.sources import checkpoints, fetch
 
 
 def analysis_stage(catalogue: DataFrame) -> dict[str, DataFrame]:
@@ -108,3 +108,61 @@ def full_run(spark: SparkSession, requests: DataFrame, responses_log: DataFrame,
     if not checkpoints.exists(spark, paths["results"]):
         checkpoints.write_checkpoint_set(published_results(clean), paths["results"])
     return clean
+
+
+# ------------------------------------------------------------- single stages
+
+
+def clean_stage(raw: DataFrame, out_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Profile the raw list columns, clean, and optionally write the clean table.
+
+    Returns (clean, profile).  With out_path the clean table becomes a new
+    checkpoint version only when the write succeeds.
+    """
+    profile = profiling.raw_value_counts(raw)
+    clean = cleaning.clean_records(raw)
+    if out_path:
+        checkpoints.write_checkpoint(clean, out_path)
+        clean = checkpoints.read_checkpoint(raw.sparkSession, out_path, CLEAN_SCHEMA)
+    return clean, profile
+
+
+def triage_stage(responses_log: DataFrame, out_dir: str) -> DataFrame:
+    """Outcomes of every request, writing accepted and rejected responses to two tables."""
+    accepted, rejected = responses.split_responses(responses_log)
+    checkpoints.write_checkpoint(accepted, f"{out_dir.rstrip('/')}/accepted")
+    checkpoints.write_checkpoint(rejected, f"{out_dir.rstrip('/')}/rejected")
+    return responses.triage_responses(responses_log)
+
+
+def quarantine_stage(responses_log: DataFrame, out_path: str) -> DataFrame:
+    """Write unusable successful responses, bodies included, to a rejected table."""
+    checkpoints.write_checkpoint(responses.quarantine_reasons(responses_log), out_path)
+    return responses.quarantine_bad_payloads(responses_log)
+
+
+def validation_stage(raw: DataFrame, out_path: str) -> DataFrame:
+    """Rule-check raw records, writing failing rows with their rules to a quarantine table."""
+    checkpoints.write_checkpoint(profiling.rule_failures(raw), out_path)
+    return profiling.validate_raw_records(raw)
+
+
+def publish_stage(spark: SparkSession, catalogue_path: str, fresh: DataFrame) -> DataFrame:
+    """Upsert fresh clean films into the catalogue checkpoint as its next version.
+
+    The previous version stays readable if the write fails; running it twice
+    with the same fresh rows gives the same table.
+    """
+    current = checkpoints.read_checkpoint(spark, catalogue_path, CLEAN_SCHEMA)
+    checkpoints.write_checkpoint(publish.upsert_catalogue(current, fresh), catalogue_path)
+    return checkpoints.read_checkpoint(spark, catalogue_path, CLEAN_SCHEMA)
+
+
+def resume_fetch(requests: DataFrame, responses_log: DataFrame, transport, log_path: str, **fetch_options) -> DataFrame:
+    """Fetch only the (run, film) pairs that never got a response and append
+    their attempts to the response log table at log_path (Parquet, append)."""
+    pending = responses.resume_pending_ids(requests, responses_log)
+    todo = fetch.pending_requests(requests, pending)
+    attempts = fetch.fetch_attempts(todo, transport, **fetch_options)
+    attempts.write.mode("append").parquet(log_path)
+    return attempts.sparkSession.read.schema(attempts.schema).parquet(log_path)

@@ -118,3 +118,40 @@ def test_full_run_resumes_and_matches_stages(spark, data_root):
     empty = jobs.full_run(spark, req, log.limit(0), empty_out)
     assert empty.schema == CLEAN_SCHEMA and empty.count() == 0
     assert not checkpoints.exists(spark, empty_out + "/raw") and not checkpoints.exists(spark, empty_out + "/clean")
+
+
+def test_stage_writes(spark, sf001):
+    out = _fresh()
+    raw = tables.movies_raw(spark, sf001)
+    clean, profile = jobs.clean_stage(raw, out + "/clean")
+    assert clean.count() == cleaning.clean_records(raw).count() and profile.count() > 0
+    cat_path = out + "/catalogue"
+    checkpoints.write_checkpoint(tables.catalogue(spark, sf001), cat_path)
+    once = jobs.publish_stage(spark, cat_path, clean).count()
+    assert jobs.publish_stage(spark, cat_path, clean).count() == once
+    log = tables.api_responses(spark, sf001)
+    assert jobs.triage_stage(log, out + "/triage").count() > 0
+    distinct_200 = log.filter("http_status = 200").dropDuplicates(["response_id"]).count()
+    accepted = checkpoints.read_checkpoint(spark, out + "/triage/accepted").count()
+    rejected = checkpoints.read_checkpoint(spark, out + "/triage/rejected").count()
+    assert accepted + rejected == distinct_200 and rejected > 0
+    failing = jobs.validation_stage(raw, out + "/invalid")
+    stored = checkpoints.read_checkpoint(spark, out + "/invalid")
+    rules_per_row = stored.select(F.sum(F.size("failed_rules"))).first()[0]
+    assert rules_per_row == failing.agg(F.sum("failing_rows")).first()[0]
+
+
+def test_resume_fetch_appends_only_pending(spark, sf001):
+    out = _fresh()
+    log = tables.api_responses(spark, sf001)
+    req = tables.fetch_requests(spark, sf001)
+    log.write.parquet(out + "/log")
+    pending = responses.resume_pending_ids(req, log).count()
+
+    def answer(row, timeout):
+        # made-up service answer for the test
+        return 200, '{"id": %d, "title": "x"}' % row["movie_id"], None
+
+    after = jobs.resume_fetch(req, log, answer, out + "/log", sleep=lambda s: None)
+    assert after.count() == log.count() + pending
+    assert responses.resume_pending_ids(req, after).count() == 0
