@@ -40,12 +40,16 @@ def cluster_features(catalogue: DataFrame) -> DataFrame:
             for i, c in enumerate(CLUSTER_FEATURES)
         ],
     )
-    stats = raw.agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(6)], *[F.stddev_pop(f"x{i}").alias(f"s{i}") for i in range(6)])
-    zs = [
-        F.when(F.col(f"s{i}") > 0, (F.col(f"x{i}") - F.col(f"m{i}")) / F.col(f"s{i}")).otherwise(F.lit(0.0)).alias(f"f{i}")
-        for i in range(6)
-    ]
-    return raw.crossJoin(F.broadcast(stats)).select("id", *zs)
+    # twelve numbers (mean and deviation per feature) come back to the driver
+    stats = raw.agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(6)], *[F.stddev_pop(f"x{i}").alias(f"s{i}") for i in range(6)]).first()
+    zs = []
+    for i in range(6):
+        m, sd = stats[f"m{i}"], stats[f"s{i}"]
+        if m is None or sd is None or sd <= 0:
+            zs.append(F.lit(0.0).alias(f"f{i}"))
+        else:
+            zs.append(((F.col(f"x{i}") - F.lit(m)) / F.lit(sd)).alias(f"f{i}"))
+    return raw.select("id", *zs)
 
 
 def _nearest(centers: list[list[float]]) -> Column:
