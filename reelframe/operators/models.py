@@ -74,7 +74,7 @@ def movie_clusters(catalogue: DataFrame, k: int = 8, seed: int = 7, max_rounds:
     checkpoint_root(spark)
     feats = cluster_features(catalogue).checkpoint()
     cols = [f"f{i}" for i in range(6)]
-    distinct = feats.select(*cols).distinct().count()
+    distinct = feats.select(*cols).distinct().limit(k).count()
     k = int(min(k, distinct))
     if k == 0:
         return spark.createDataFrame([], "id bigint, cluster int")
