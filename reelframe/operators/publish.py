@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +49,3 @@ def catalogue_changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
         (F.col("n.vote_count") - F.col("p.vote_count")).alias("vote_count_delta"),
     )
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

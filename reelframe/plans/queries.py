@@ -14,14 +14,20 @@ from reelframe.operators import (
     cleaning,
     enrich,
     genres,
+    graph,
     ingest,
+    models,
     people,
     profiling,
+    publish,
     rankings,
     responses,
     search,
+    similarity,
     summaries,
 )
+from reelframe.plans import jobs
+from reelframe.streaming import jobs as streams
 from reelframe.session import work_dir
 from reelframe.sources import tables
 
@@ -298,65 +304,45 @@ def franchise_zero_filled(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_status_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.streaming import jobs
-
-    return jobs.stream_status_windows(spark, base_dir, work_dir(spark, "status-windows"))
+    return streams.stream_status_windows(spark, base_dir, work_dir(spark, "status-windows"))
 
 
 def stream_rate_limit_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.streaming import jobs
-
-    return jobs.stream_rate_limit_alerts(spark, base_dir, work_dir(spark, "rate-limit-alerts"))
+    return streams.stream_rate_limit_alerts(spark, base_dir, work_dir(spark, "rate-limit-alerts"))
 
 
 def stream_latest_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.streaming import jobs
-
-    return jobs.stream_latest_payloads(spark, base_dir, work_dir(spark, "latest-payloads"))
+    return streams.stream_latest_payloads(spark, base_dir, work_dir(spark, "latest-payloads"))
 
 
 # ------------------------------------------------------- composed stages
 
 
 def publish_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.operators import publish
-
     return publish.upsert_catalogue(_cat(spark, base_dir), cleaning.clean_records(_raw(spark, base_dir)))
 
 
 def catalogue_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.operators import publish
-
     return publish.catalogue_changes(_cat(spark, base_dir), cleaning.clean_records(_raw(spark, base_dir)))
 
 
 def duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.operators import similarity
-
     return similarity.duplicate_titles(_cat(spark, base_dir))
 
 
 def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.operators import similarity
-
     return similarity.similar_films(_cat(spark, base_dir))
 
 
 def advanced_queries(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.plans import jobs
-
     return jobs.as_long_table(jobs.analysis_stage(_cat(spark, base_dir)))
 
 
 def chart_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.plans import jobs
-
     return jobs.as_long_table(jobs.chart_stage(_cat(spark, base_dir)))
 
 
 def full_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.plans import jobs
-
     return jobs.full_run(spark, _req(spark, base_dir), _resp(spark, base_dir), work_dir(spark, "full-run"))
 
 
@@ -364,20 +350,14 @@ def full_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def movie_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.operators import models
-
     return models.movie_clusters(_cat(spark, base_dir))
 
 
 def revenue_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.operators import models
-
     return models.revenue_model(_cat(spark, base_dir))
 
 
 def hit_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.operators import models
-
     return models.hit_classifier(_cat(spark, base_dir))
 
 
@@ -385,12 +365,8 @@ def hit_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def costar_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.operators import graph
-
     return graph.costar_components(_raw(spark, base_dir))
 
 
 def costar_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelframe.operators import graph
-
     return graph.costar_rank(_raw(spark, base_dir))
