@@ -174,3 +174,9 @@ WITH f AS (SELECT DISTINCT id AS film_id,
      g AS (SELECT decade, gender, count(*) AS credits FROM c JOIN f USING (film_id) GROUP BY decade, gender)
 SELECT decade, gender, credits, credits / sum(credits) OVER (PARTITION BY decade) AS share FROM g
 """
+
+APPROX_TOP_ACTORS_SQL = """
+WITH c AS (SELECT c.id AS person_id, c.name AS name FROM (SELECT unnest(cast_raw) AS c FROM movies_raw) WHERE c.id IS NOT NULL)
+SELECT person_id, max(name) AS name, count(*) AS credits FROM c GROUP BY person_id
+HAVING count(*) >= (SELECT count(*) FROM c) * 0.001
+"""

@@ -110,3 +110,15 @@ WITH r AS (
   ], lambda x: x IS NOT NULL) AS rules FROM movies_raw)
 SELECT id, rule, count(*) AS failing_rows FROM (SELECT id, unnest(rules) AS rule FROM r) GROUP BY id, rule
 """
+
+RAW_VALUE_COUNTS_SQL = """
+WITH v AS (
+  SELECT 'collection_name' AS column_name, belongs_to_collection.name AS value FROM movies_raw
+  UNION ALL SELECT 'genres', CASE WHEN genres IS NOT NULL THEN array_to_string(list_filter(list_transform(genres, lambda g: g.name), lambda x: x IS NOT NULL), '|') END FROM movies_raw
+  UNION ALL SELECT 'spoken_languages', CASE WHEN spoken_languages IS NOT NULL THEN array_to_string(list_filter(list_transform(spoken_languages, lambda g: g.english_name), lambda x: x IS NOT NULL), '|') END FROM movies_raw
+  UNION ALL SELECT 'production_countries', CASE WHEN production_countries IS NOT NULL THEN array_to_string(list_filter(list_transform(production_countries, lambda g: g.name), lambda x: x IS NOT NULL), '|') END FROM movies_raw
+  UNION ALL SELECT 'production_companies', CASE WHEN production_companies IS NOT NULL THEN array_to_string(list_filter(list_transform(production_companies, lambda g: g.name), lambda x: x IS NOT NULL), '|') END FROM movies_raw),
+     c AS (SELECT column_name, value, count(*) AS count FROM v GROUP BY ALL),
+     r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value ASC NULLS FIRST) AS pos FROM c)
+SELECT column_name, value, count FROM r WHERE pos <= 20
+"""

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelframe.functions import sqltext as S
 from reelframe.operators.enrich import enrich
 
 RANK_OUTPUT = ["rank", "id", "title", "release_date", "value"]
@@ -107,3 +108,34 @@ def kpi_board(catalogue: DataFrame, rankings: list[Ranking] = KPI_RANKINGS, n: i
         .withColumn("rank", F.rank().over(w_rank))
         .select("kpi", F.col("rank").cast("int").alias("rank"), "id", "title", "release_date", "value")
     )
+
+
+# ------------------------------------------------- DuckDB reference queries
+# Ties at the cut go to the lower id, as in the operators.
+
+
+def _ranking_sql(metric: str, descending: bool = True, where: str | None = None, n: int = 5, label: str | None = None) -> str:
+    direction = "DESC" if descending else "ASC"
+    cond = f"{metric} IS NOT NULL" + (f" AND {where}" if where else "")
+    kpi = f"'{label}' AS kpi, " if label else ""
+    return (
+        f"SELECT {kpi}CAST(rank() OVER (ORDER BY value {direction}) AS INTEGER) AS rank, id, title, release_date, value FROM ("
+        f"SELECT id, title, release_date, CAST({metric} AS DOUBLE) AS value FROM films WHERE {cond} "
+        f"ORDER BY value {direction}, id LIMIT {n})"
+    )
+
+
+_FILMS = f"WITH films AS (SELECT *, {S.profit()} AS profit_musd, {S.roi()} AS roi FROM catalogue) "
+
+KPI_BOARD_SQL = _FILMS + " UNION ALL ".join(
+    f"({_ranking_sql(r.metric, r.descending, r.where, label=r.name)})" for r in KPI_RANKINGS
+)
+
+RANK_TOP_N_SQL = _FILMS + _ranking_sql("revenue_musd")
+
+TOP_ROI_SQL = _FILMS + _ranking_sql("roi", where="budget_musd >= 10")
+
+TOP_RATED_MIN_VOTES_SQL = (
+    "SELECT CAST(rank() OVER (ORDER BY vote_average DESC) AS INTEGER) AS rank, id, title, release_date, vote_average, vote_count "
+    "FROM (SELECT * FROM catalogue WHERE vote_count >= 100 AND vote_average IS NOT NULL ORDER BY vote_average DESC, id LIMIT 5)"
+)

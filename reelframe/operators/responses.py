@@ -324,3 +324,39 @@ SELECT run_id, movie_id, min(requested_at) AS first_requested_at, count(*) AS re
 FROM fetch_requests q GROUP BY run_id, movie_id
 HAVING NOT bool_or(request_id IN (SELECT request_id FROM api_responses))
 """
+
+_CLASS_SQL = """CASE WHEN http_status IS NULL THEN 'network_error' WHEN http_status = 200 THEN 'ok'
+  WHEN http_status = 429 THEN 'rate_limited' WHEN http_status BETWEEN 400 AND 499 THEN 'client_error'
+  WHEN http_status BETWEEN 500 AND 599 THEN 'server_error' ELSE 'other' END"""
+
+FETCH_LATENCY_QUANTILES_SQL = f"""
+WITH d AS (SELECT DISTINCT response_id, run_id, http_status, latency_ms FROM api_responses),
+     g AS (SELECT run_id, {_CLASS_SQL} AS status_class, count(*) AS attempts, list_sort(list(latency_ms)) AS v FROM d GROUP BY 1, 2)
+SELECT run_id, status_class, attempts,
+       v[CAST(ceil(0.5::DOUBLE * attempts) AS BIGINT)] AS p50_ms,
+       v[CAST(ceil(0.95::DOUBLE * attempts) AS BIGINT)] AS p95_ms,
+       v[CAST(ceil(0.99::DOUBLE * attempts) AS BIGINT)] AS p99_ms
+FROM g
+"""
+
+_KIND_SQL = {
+    "boolean": "'BOOLEAN'",
+    "string": "'VARCHAR'",
+    "object": "'OBJECT'",
+    "array": "'ARRAY'",
+    "number": "'BIGINT', 'UBIGINT', 'DOUBLE'",
+}
+
+UNKNOWN_PAYLOAD_KEYS_SQL = f"""
+WITH d AS (SELECT DISTINCT response_id, movie_id, fetched_at, body FROM api_responses
+           WHERE http_status = 200 AND coalesce((CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT', false)),
+     k AS (SELECT response_id, movie_id, fetched_at, body, unnest(json_keys(body)) AS key FROM d),
+     t AS (SELECT *, json_type(body, '$."' || key || '"') AS kind FROM k),
+     f AS (SELECT response_id, movie_id, fetched_at,
+                  CASE {' '.join(f"WHEN key = '{key}' THEN CASE WHEN kind = 'NULL' OR kind IN ({_KIND_SQL[kind]}) THEN NULL ELSE 'type:{key}' END" for key, kind in KNOWN_KINDS.items())}
+                       ELSE key END AS key
+           FROM t)
+SELECT key, count(DISTINCT response_id) AS responses, count(DISTINCT movie_id) AS movies,
+       min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM f WHERE key IS NOT NULL GROUP BY key
+"""

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.functions import sqltext as S
 from reelframe.functions.names import split_names
 from reelframe.functions.text import normalized_title
 
@@ -88,3 +89,14 @@ def similar_films(
         .filter((F.col("shared") >= min_shared) & (F.col("jaccard") >= threshold))
     )
 
+
+
+# DuckDB reference query of similar_films() over the catalogue's cast column:
+# every pair of films compared directly, which is fine at test scale.
+SIMILAR_MOVIES_SQL = f"""
+WITH s AS (SELECT id, {S.names('"cast"')} AS names FROM catalogue WHERE len({S.names('"cast"')}) > 0),
+     p AS (SELECT a.id AS id_a, b.id AS id_b, len(list_intersect(a.names, b.names)) AS shared,
+                  len(a.names) + len(b.names) - len(list_intersect(a.names, b.names)) AS total
+           FROM s a JOIN s b ON a.id < b.id)
+SELECT id_a, id_b, CAST(shared AS INTEGER) AS shared, shared / total AS jaccard FROM p WHERE shared >= 2 AND shared / total >= 0.5
+"""

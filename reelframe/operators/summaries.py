@@ -706,3 +706,18 @@ FILM_LISTING_SQL = """
 SELECT id, title, CAST(year(release_date) AS INTEGER) AS release_year, budget_musd, revenue_musd, vote_average
 FROM catalogue ORDER BY revenue_musd DESC NULLS LAST, id
 """
+
+DIRECTOR_TEAMS_SQL = f"""
+WITH t AS (SELECT array_to_string(list_sort({S.names('director', trim='spaces')}), '|') AS team, revenue_musd FROM catalogue
+           WHERE len({S.names('director', trim='spaces')}) > 0)
+SELECT team, count(*) AS films, {S.exact_sum('revenue_musd')} AS total_revenue_musd,
+       {S.exact_sum('revenue_musd')} / count(*) AS revenue_per_film
+FROM t GROUP BY team ORDER BY total_revenue_musd DESC NULLS LAST, team LIMIT 10
+"""
+
+APPROX_REVENUE_DECILES_BY_GENRE_SQL = f"""
+WITH g AS (SELECT unnest({S.names('genres')}) AS genre, revenue_musd FROM catalogue WHERE revenue_musd IS NOT NULL),
+     l AS (SELECT genre, count(*) AS n, list_sort(list(revenue_musd)) AS v FROM g GROUP BY genre),
+     q AS (SELECT unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q)
+SELECT genre, q::DOUBLE AS q, n, v[CAST(ceil(q::DOUBLE * n) AS BIGINT)] AS revenue_musd FROM l, q
+"""

@@ -104,3 +104,39 @@ def stream_latest_payloads(spark: SparkSession, folder: str, work_dir: str, file
     return log.groupBy("movie_id").agg(F.max("rec").alias("rec")).select(
         "movie_id", "rec.response_id", "rec.fetched_at", "rec.title", "rec.vote_count", "rec.popularity"
     )
+
+
+# ------------------------------------------------- DuckDB reference queries
+# The final tables the streams converge to, stated over the whole log.
+
+_CLASS = """CASE WHEN http_status IS NULL THEN 'network_error' WHEN http_status = 200 THEN 'ok'
+  WHEN http_status = 429 THEN 'rate_limited' WHEN http_status BETWEEN 400 AND 499 THEN 'client_error'
+  WHEN http_status BETWEEN 500 AND 599 THEN 'server_error' ELSE 'other' END"""
+
+STREAM_STATUS_WINDOWS_SQL = f"""
+SELECT time_bucket(INTERVAL 10 MINUTE, fetched_at) AS window_start, {_CLASS} AS status_class,
+       count(*) AS attempts, count(DISTINCT movie_id) AS movies
+FROM (SELECT DISTINCT * FROM api_responses) GROUP BY 1, 2
+"""
+
+STREAM_RATE_LIMIT_ALERTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM api_responses),
+     m AS (SELECT date_trunc('hour', fetched_at) AS window_start, movie_id, count(*) AS attempts,
+                  count(*) FILTER (WHERE http_status = 429) AS rl FROM d GROUP BY 1, 2),
+     w AS (SELECT window_start, sum(attempts) AS attempts, sum(rl) AS rate_limited,
+                  (list(movie_id ORDER BY rl DESC, movie_id) FILTER (WHERE rl > 0))[1] AS hot_movie_id FROM m GROUP BY 1)
+SELECT window_start, CAST(attempts AS BIGINT) AS attempts, CAST(rate_limited AS BIGINT) AS rate_limited,
+       rate_limited / attempts AS share, hot_movie_id
+FROM w WHERE attempts >= 20 AND rate_limited / attempts > 0.25
+"""
+
+STREAM_LATEST_PAYLOADS_SQL = """
+WITH a AS (SELECT DISTINCT movie_id, response_id, fetched_at, body FROM api_responses
+           WHERE http_status = 200 AND coalesce((CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT', false)),
+     l AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC, response_id DESC) AS pos FROM a)
+SELECT movie_id, response_id, fetched_at,
+       CASE WHEN json_type(body, '$.title') = 'VARCHAR' THEN json_extract_string(body, '$.title') END AS title,
+       CASE WHEN json_type(body, '$.vote_count') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.vote_count') AS BIGINT) END AS vote_count,
+       CASE WHEN json_type(body, '$.popularity') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(body, '$.popularity') AS DOUBLE) END AS popularity
+FROM l WHERE pos = 1
+"""
