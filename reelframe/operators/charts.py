@@ -8,7 +8,7 @@ of bounded size joined back by broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.operators.enrich import FRANCHISE, STANDALONE, franchise_type, roi_col
@@ -27,7 +27,7 @@ def _flag_top(films: DataFrame, metric: str, k: int, flag: str) -> DataFrame:
     return films.join(F.broadcast(top), "id", "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def _scaled(c: F.Column, lo: F.Column, hi: F.Column) -> F.Column:
+def _scaled(c: Column, lo: Column, hi: Column) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("double")).when(hi > lo, (c - lo) / (hi - lo)).otherwise(F.lit(0.0))
 
 
@@ -156,7 +156,7 @@ def franchise_zero_filled(catalogue: DataFrame) -> DataFrame:
             aggs.append(F.sum(F.when(is_g, F.coalesce(F.col(src), F.lit(0.0)))).alias(f"{key}_{out}"))
     wide = catalogue.agg(*aggs)
 
-    def group(label: str, key: str) -> F.Column:
+    def group(label: str, key: str) -> Column:
         n = F.col(f"{key}_movie_count")
         fields = [F.lit(label).alias("type"), n.alias("movie_count")]
         for out in metrics:

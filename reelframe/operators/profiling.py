@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.names import join_field, strip_ws
 from reelframe.schemas import RAW_COLUMNS
 
 
-def profiled_columns() -> dict[str, F.Column]:
+def profiled_columns() -> dict[str, Column]:
     """The five flattened list columns as they read before any repair."""
     return {
         "collection_name": F.col("belongs_to_collection.name"),
@@ -52,7 +52,7 @@ def null_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def rule_checks(raw: DataFrame) -> dict[str, F.Column]:
+def rule_checks(raw: DataFrame) -> dict[str, Column]:
     rd = F.col("release_date")
     va = F.col("vote_average")
     return {

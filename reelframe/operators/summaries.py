@@ -9,7 +9,7 @@ and rounded means use integer arithmetic from reelframe.functions.money.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions import sqltext as S
@@ -19,7 +19,7 @@ from reelframe.operators.enrich import FRANCHISE, enrich, franchise_type, roi_co
 from reelframe.operators.genres import genre_list, pairs_in_sorted
 
 
-def _year() -> F.Column:
+def _year() -> Column:
     return F.year("release_date")
 
 

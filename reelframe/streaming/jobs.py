@@ -114,14 +114,14 @@ _CLASS = """CASE WHEN http_status IS NULL THEN 'network_error' WHEN http_status
   WHEN http_status BETWEEN 500 AND 599 THEN 'server_error' ELSE 'other' END"""
 
 STREAM_STATUS_WINDOWS_SQL = f"""
-SELECT time_bucket(INTERVAL 10 MINUTE, fetched_at) AS window_start, {_CLASS} AS status_class,
+SELECT timezone('UTC', time_bucket(INTERVAL 10 MINUTE, timezone('UTC', fetched_at))) AS window_start, {_CLASS} AS status_class,
        count(*) AS attempts, count(DISTINCT movie_id) AS movies
 FROM (SELECT DISTINCT * FROM api_responses) GROUP BY 1, 2
 """
 
 STREAM_RATE_LIMIT_ALERTS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM api_responses),
-     m AS (SELECT date_trunc('hour', fetched_at) AS window_start, movie_id, count(*) AS attempts,
+     m AS (SELECT timezone('UTC', date_trunc('hour', timezone('UTC', fetched_at))) AS window_start, movie_id, count(*) AS attempts,
                   count(*) FILTER (WHERE http_status = 429) AS rl FROM d GROUP BY 1, 2),
      w AS (SELECT window_start, sum(attempts) AS attempts, sum(rl) AS rate_limited,
                   (list(movie_id ORDER BY rl DESC, movie_id) FILTER (WHERE rl > 0))[1] AS hot_movie_id FROM m GROUP BY 1)
