@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.operators.cleaning import CLEAN_MOVIES_SQL
 from reelframe.schemas import CLEAN_SCHEMA
 
 
@@ -49,3 +50,30 @@ def catalogue_changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
         (F.col("n.vote_count") - F.col("p.vote_count")).alias("vote_count_delta"),
     )
 
+
+
+# ------------------------------------------------- DuckDB reference queries
+_COLS = ", ".join(chr(34) + c + chr(34) for c in CLEAN_SCHEMA.fieldNames())
+
+PUBLISH_CATALOGUE_SQL = f"""
+WITH fresh AS ({CLEAN_MOVIES_SQL})
+SELECT {_COLS} FROM catalogue WHERE id NOT IN (SELECT id FROM fresh)
+UNION ALL SELECT {_COLS} FROM fresh
+"""
+
+_OTHERS = [c for c in CLEAN_SCHEMA.fieldNames() if c != "id"]
+
+CATALOGUE_CHANGES_SQL = f"""
+WITH fresh AS ({CLEAN_MOVIES_SQL}),
+     j AS (SELECT coalesce(p.id, n.id) AS id, p.id IS NOT NULL AS in_p, n.id IS NOT NULL AS in_n,
+                  list_filter([{", ".join(f"CASE WHEN p.{chr(34)}{c}{chr(34)} IS DISTINCT FROM n.{chr(34)}{c}{chr(34)} THEN '{c}' END" for c in _OTHERS)}],
+                              lambda x: x IS NOT NULL) AS diffs,
+                  n.vote_count - p.vote_count AS vote_count_delta
+           FROM catalogue p FULL OUTER JOIN fresh n ON p.id = n.id)
+SELECT id,
+       CASE WHEN in_n AND NOT in_p THEN 'insert' WHEN in_p AND NOT in_n THEN 'only_published'
+            WHEN len(diffs) > 0 THEN 'update' ELSE 'same' END AS change,
+       CASE WHEN in_p AND in_n THEN diffs ELSE []::VARCHAR[] END AS changed_columns,
+       vote_count_delta
+FROM j
+"""
