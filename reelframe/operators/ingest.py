@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions.payload import integer_field, is_object, parse_body, record_columns
-from reelframe.schemas import RAW_COLUMNS
+from pyspark.sql import types as T
+
+from reelframe.schemas import CAST_ENTRY, CREW_ENTRY, PAYLOAD_FIELDS, PAYLOAD_KEYS, RAW_COLUMNS
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:
@@ -49,3 +51,33 @@ def ingest_accepted(accepted: DataFrame) -> DataFrame:
     v = parse_body("body")
     records = accepted.select("response_id", "fetched_at", *record_columns(v))
     return latest_per_film(records)
+
+
+# ------------------------------------------------- DuckDB reference queries
+
+
+def _duck_type(t: T.DataType) -> str:
+    if isinstance(t, T.StructType):
+        return "{" + ",".join(f'"{f.name}":{_duck_type(f.dataType)}' for f in t.fields) + "}"
+    if isinstance(t, T.ArrayType):
+        return "[" + _duck_type(t.elementType) + "]"
+    names = {T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.DoubleType: "DOUBLE", T.StringType: "VARCHAR", T.BooleanType: "BOOLEAN"}
+    return '"' + names[type(t)] + '"'
+
+
+_PAYLOAD_STRUCTURE = _duck_type(
+    T.StructType(PAYLOAD_FIELDS + [T.StructField("credits", T.StructType([T.StructField("cast", T.ArrayType(CAST_ENTRY)), T.StructField("crew", T.ArrayType(CREW_ENTRY))]))])
+)
+
+# The raw table built from the api_responses view: usable responses, the
+# latest per film, typed field by field, credits lifted (missing gives []).
+INGEST_MOVIES_CTE = f"""
+  SELECT {", ".join(f'j."{c}"' for c in PAYLOAD_KEYS)},
+         coalesce(j.credits."cast", []) AS cast_raw, coalesce(j.credits.crew, []) AS crew_raw
+  FROM (SELECT json_transform(body, '{_PAYLOAD_STRUCTURE}') AS j FROM (
+          SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC, response_id DESC) AS pos
+          FROM (SELECT DISTINCT * FROM api_responses)
+          WHERE http_status = 200 AND coalesce((CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT', false)
+            AND json_type(body, '$.id') IN ('BIGINT', 'UBIGINT') AND CAST(json_extract(body, '$.id') AS BIGINT) = movie_id)
+        WHERE pos = 1)
+"""

@@ -166,3 +166,10 @@ def resume_fetch(requests: DataFrame, responses_log: DataFrame, transport, log_p
     attempts = fetch.fetch_attempts(todo, transport, **fetch_options)
     attempts.write.mode("append").parquet(log_path)
     return attempts.sparkSession.read.schema(attempts.schema).parquet(log_path)
+
+
+# DuckDB reference query of full_run's returned rows: the clean catalogue over
+# the raw table ingested from the api_responses view.
+FULL_RUN_SQL = "WITH ingested AS (" + ingest.INGEST_MOVIES_CTE + ") " + cleaning.CLEAN_MOVIES_SQL.replace(
+    "FROM movies_raw WHERE id IS NOT NULL", "FROM ingested WHERE id IS NOT NULL"
+).replace("WITH f AS (", ", f AS (", 1)
