@@ -269,6 +269,40 @@ def resume_pending_ids(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def source_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per run and request source (scheduled, backfill, manual): requests, the
+    share answered, the share accepted, and mean attempts of answered requests."""
+    outcomes = request_outcomes(responses).select("request_id", "outcome", "attempts")
+    per_request = requests.select("request_id", "run_id", "source").join(outcomes, "request_id", "left")
+    answered = F.col("outcome").isNotNull()
+    return per_request.groupBy("run_id", "source").agg(
+        F.count(F.lit(1)).alias("requests"),
+        (F.count_if(answered) / F.count(F.lit(1))).alias("answered_share"),
+        (F.count_if(F.col("outcome") == ACCEPTED) / F.count(F.lit(1))).alias("accepted_share"),
+        F.avg("attempts").alias("mean_attempts"),
+    )
+
+
+def request_hotspots(requests: DataFrame, responses: DataFrame, top: int = 20) -> DataFrame:
+    """The film ids that take the most request slots, with their share of all
+    slots and of all HTTP attempts, to spot ids that dominate a run."""
+    slots = requests.groupBy("movie_id").agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("run_id").alias("runs"))
+    attempts = responses.select("movie_id", "response_id").dropDuplicates(["response_id"]).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("attempts")
+    )
+    total_slots = requests.select(F.count(F.lit(1))).scalar()
+    total_attempts = responses.select(F.count_distinct("response_id")).scalar()
+    top_ids = slots.orderBy(F.col("requests").desc(), "movie_id").limit(top)
+    return top_ids.join(attempts, "movie_id", "left").select(
+        "movie_id",
+        "requests",
+        "runs",
+        (F.col("requests") / total_slots).alias("request_share"),
+        F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        (F.coalesce("attempts", F.lit(0)) / total_attempts).alias("attempt_share"),
+    )
+
+
 # ------------------------------------------------- DuckDB reference queries
 
 _OK_BODY = "(http_status = 200 AND coalesce((CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT', false))"
@@ -360,3 +394,19 @@ SELECT key, count(DISTINCT response_id) AS responses, count(DISTINCT movie_id) A
        min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
 FROM f WHERE key IS NOT NULL GROUP BY key
 """
+
+SOURCE_OUTCOMES_SQL = f"""
+WITH o AS ({_PER_REQUEST_SQL})
+SELECT q.run_id, q.source, count(*) AS requests, count(o.outcome) / count(*) AS answered_share,
+       count(*) FILTER (WHERE o.outcome = 'accepted') / count(*) AS accepted_share, avg(o.attempts) AS mean_attempts
+FROM fetch_requests q LEFT JOIN o USING (request_id) GROUP BY 1, 2
+"""
+
+REQUEST_HOTSPOTS_SQL = """
+WITH s AS (SELECT movie_id, count(*) AS requests, count(DISTINCT run_id) AS runs FROM fetch_requests GROUP BY 1),
+     a AS (SELECT movie_id, count(DISTINCT response_id) AS attempts FROM api_responses GROUP BY 1),
+     t AS (SELECT * FROM s ORDER BY requests DESC, movie_id LIMIT 20)
+SELECT movie_id, requests, runs, requests / (SELECT count(*) FROM fetch_requests) AS request_share,
+       coalesce(attempts, 0) AS attempts, coalesce(attempts, 0) / (SELECT count(DISTINCT response_id) FROM api_responses) AS attempt_share
+FROM t LEFT JOIN a USING (movie_id)
+"""

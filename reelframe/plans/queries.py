@@ -114,6 +114,14 @@ def fetch_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.fetch_latency_quantiles(_resp(spark, base_dir))
 
 
+def source_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.source_outcomes(_req(spark, base_dir), _resp(spark, base_dir))
+
+
+def request_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.request_hotspots(_req(spark, base_dir), _resp(spark, base_dir))
+
+
 def resume_pending_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.resume_pending_ids(_req(spark, base_dir), _resp(spark, base_dir))
 
