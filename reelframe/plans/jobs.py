@@ -84,23 +84,24 @@ def full_run(spark: SparkSession, requests: DataFrame, responses_log: DataFrame,
 
     Resumes from the newest committed checkpoint: with a clean checkpoint
     the earlier stages are not read at all; with only a raw one, the log is
-    not read.  An empty stage commits nothing (existing checkpoints stay as
-    they were) and returns an empty typed catalogue.  Returns the clean
-    catalogue as read back from its checkpoint.
+    not read.  A log without successful responses, or without usable ones,
+    writes nothing and returns an empty typed catalogue; a cleaning that
+    keeps no film commits nothing.  Returns the clean catalogue as read back
+    from its checkpoint.
     """
     del requests  # ingestion reads only the response log; requests drive the fetcher
     paths = _stage(out_dir)
     empty = spark.createDataFrame([], CLEAN_SCHEMA)
     if not checkpoints.exists(spark, paths["clean"]):
         if not checkpoints.exists(spark, paths["raw"]):
-            if checkpoints.write_checkpoint(
-                responses.response_verdicts(responses_log), paths["verdicts"], partition_by=["verdict"], skip_if_empty=True
-            ) is None:
+            if responses_log.filter(F.col("http_status") == 200).isEmpty():
                 return empty
+            checkpoints.write_checkpoint(responses.response_verdicts(responses_log), paths["verdicts"], partition_by=["verdict"])
             verdicts = checkpoints.read_checkpoint(spark, paths["verdicts"])
             accepted = verdicts.filter(F.col("verdict") == "accepted")
-            if checkpoints.write_checkpoint(ingest.ingest_accepted(accepted), paths["raw"], skip_if_empty=True) is None:
+            if accepted.isEmpty():
                 return empty
+            checkpoints.write_checkpoint(ingest.ingest_accepted(accepted), paths["raw"])
         raw = checkpoints.read_checkpoint(spark, paths["raw"], RAW_SCHEMA)
         if checkpoints.write_checkpoint(cleaning.clean_records(raw), paths["clean"], skip_if_empty=True) is None:
             return empty

@@ -118,6 +118,9 @@ def test_full_run_resumes_and_matches_stages(spark, data_root):
     empty = jobs.full_run(spark, req, log.limit(0), empty_out)
     assert empty.schema == CLEAN_SCHEMA and empty.count() == 0
     assert not checkpoints.exists(spark, empty_out + "/raw") and not checkpoints.exists(spark, empty_out + "/clean")
+    import os
+
+    assert os.listdir(empty_out) == []
 
 
 def test_stage_writes(spark, sf001):
