@@ -81,3 +81,5 @@ INGEST_MOVIES_CTE = f"""
             AND json_type(body, '$.id') IN ('BIGINT', 'UBIGINT') AND CAST(json_extract(body, '$.id') AS BIGINT) = movie_id)
         WHERE pos = 1)
 """
+
+INGEST_MOVIES_SQL = f"SELECT {", ".join(chr(34) + c + chr(34) for c in RAW_COLUMNS)} FROM ({INGEST_MOVIES_CTE})"

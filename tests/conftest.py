@@ -63,12 +63,17 @@ def duckdb_for(base_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (int, float))):
+        items = v.tolist() if hasattr(v, "tolist") else v
+        return tuple(_norm(x) for x in items)
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT:
         return None
-    if hasattr(v, "tolist"):
-        return v.tolist()
     if isinstance(v, (datetime.date, datetime.datetime, pd.Timestamp)):
         t = pd.Timestamp(v)
         return t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
@@ -88,7 +93,7 @@ def assert_same_rows(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame, keys: list[
     def keyed(df):
         out = {}
         for rec in df.to_dict("records"):
-            k = tuple(_norm(rec[c]) if not isinstance(_norm(rec[c]), list) else tuple(_norm(rec[c])) for c in keys)
+            k = tuple(_norm(rec[c]) for c in keys)
             assert k not in out, f"duplicate key {k}"
             out[k] = rec
         return out
