@@ -7,12 +7,12 @@ in three phases:
    mask placeholders).  It is narrow, so it runs inside the scan stage and
    the shuffle that follows carries flat rows instead of the raw cast and
    crew arrays.
-2. One row per id.  A hash aggregation keeps the row with the greatest
-   (passes-filters, non-null count, vote count, whole row) key; partial
-   aggregation collapses a hot id on the map side, so a film that holds a
-   large share of the raw rows does not land whole in one task.
+2. One row per id.  An aggregation keeps the row with the greatest
+   (passes-filters, non-null count, vote count, popularity, whole row) key;
+   partial aggregation collapses a hot id on the map side, so a film that
+   holds a large share of the raw rows does not land whole in one task.
 3. Row filters on the survivor: title present, at least 10 non-null values
-   among 25 columns, status 'Released'.
+   among 25 columns, status 'Released' (carried from step 2 as one flag).
 """
 
 from __future__ import annotations
