@@ -90,14 +90,26 @@ def write_checkpoint(
     return version
 
 
-def write_checkpoint_set(frames: dict[str, DataFrame], path: str) -> str:
-    """Write several tables as one version (path/v<id>/<name>/), committed together."""
+def write_checkpoint_set(frames: dict[str, DataFrame], path: str, parallel_jobs: int = 4) -> str:
+    """Write several tables as one version (path/v<id>/<name>/), committed together.
+
+    The writes are independent Spark jobs, submitted from up to
+    parallel_jobs driver threads so that small tables do not leave the
+    cluster idle; the version is committed only after every write succeeded.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     if not frames:
         raise ValueError("no tables to write")
     version = _new_version()
     spark = next(iter(frames.values())).sparkSession
-    for name, df in frames.items():
+
+    def write(item):
+        name, df = item
         df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/v{version}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        list(pool.map(write, frames.items()))
     _commit(spark, path, version, None)
     return version
 
