@@ -158,3 +158,14 @@ def test_resume_fetch_appends_only_pending(spark, sf001):
     after = jobs.resume_fetch(req, log, answer, out + "/log", sleep=lambda s: None)
     assert after.count() == log.count() + pending
     assert responses.resume_pending_ids(req, after).count() == 0
+
+
+def test_failed_set_write_keeps_previous_set(spark):
+    path = _fresh() + "/results"
+    good = {"a": spark.range(3), "b": spark.range(5)}
+    first = checkpoints.write_checkpoint_set(good, path)
+    bad = {"a": spark.range(7), "b": spark.range(4).withColumn("x", F.raise_error(F.lit("fails part-way")))}
+    with pytest.raises(Exception):
+        checkpoints.write_checkpoint_set(bad, path)
+    assert checkpoints.latest_version(spark, path) == first
+    assert checkpoints.read_checkpoint_member(spark, path, "a").count() == 3
