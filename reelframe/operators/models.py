@@ -79,7 +79,7 @@ def movie_clusters(catalogue: DataFrame, k: int = 8, seed: int = 7, max_rounds:
     if k == 0:
         return spark.createDataFrame([], "id bigint, cluster int")
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, initMode="k-means||").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=20, tol=0.0, initMode="k-means||").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         assigned = feats.withColumn("cluster", _nearest(centers))
