@@ -26,5 +26,4 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     df = summaries.release_calendar(tables.catalogue(spark, sf001))
     plan = _plan(df)
     read = plan[plan.index("ReadSchema"):].split("\n")[0] if "ReadSchema" in plan else ""
-    df.explain()
     assert "cast" not in read and "overview" not in read
