@@ -111,25 +111,40 @@ def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fetch_summary(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per fetch run: distinct film ids requested and per outcome, requests and responses."""
-    answered = request_outcomes(responses)
-    outcomes = answered.select("request_id", "outcome")
-    per_request = requests.select("request_id", "run_id", "movie_id").join(outcomes, "request_id", "left").withColumn(
-        "outcome", F.coalesce("outcome", F.lit(UNANSWERED))
+    """Per fetch run: distinct film ids requested and per outcome, requests and responses.
+
+    One pipeline over one scan of each table: requests are full-outer-joined
+    to the per-request outcomes (so responses of requests missing from the
+    request table still count for their run), aggregated per (run, film),
+    then per run.
+    """
+    answered = request_outcomes(responses).select(
+        "request_id", F.col("run_id").alias("a_run"), F.col("movie_id").alias("a_movie"), "outcome", "response_rows"
+    )
+    asked = requests.select("request_id", F.col("run_id").alias("q_run"), F.col("movie_id").alias("q_movie"), F.lit(True).alias("is_req"))
+    both = asked.join(answered, "request_id", "full_outer")
+    is_req = F.coalesce(F.col("is_req"), F.lit(False))
+    outcome = F.when(is_req, F.coalesce(F.col("outcome"), F.lit(UNANSWERED)))
+    keyed = both.select(
+        F.when(is_req, F.col("q_run")).otherwise(F.col("a_run")).alias("run_id"),
+        F.when(is_req, F.col("q_movie")).otherwise(F.col("a_movie")).alias("movie_id"),
+        is_req.alias("is_req"),
+        outcome.alias("outcome"),
+        F.coalesce(F.col("response_rows"), F.lit(0)).alias("response_rows"),
     )
-    ids = per_request.groupBy("run_id", "movie_id").agg(
-        *[F.bool_or(F.col("outcome") == o).alias(o) for o in OUTCOMES],
-        F.count(F.lit(1)).alias("_requests"),
+    ids = keyed.groupBy("run_id", "movie_id").agg(
+        F.bool_or("is_req").alias("_requested"),
+        *[F.coalesce(F.bool_or(F.col("outcome") == o), F.lit(False)).alias(o) for o in OUTCOMES],
+        F.count_if("is_req").alias("_requests"),
+        F.sum("response_rows").alias("_responses"),
     )
     per_run = ids.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("requested_ids"),
+        F.count_if("_requested").alias("requested_ids"),
         *[F.count_if(o).alias(f"{o}_ids") for o in OUTCOMES],
         F.sum("_requests").alias("requests"),
+        F.sum("_responses").alias("responses"),
     )
-    # every response belongs to one request, so distinct responses per run are
-    # the sum of each request's distinct response rows (same scan, same shuffle)
-    responses_per_run = answered.groupBy("run_id").agg(F.sum("response_rows").alias("responses"))
-    return per_run.join(responses_per_run, "run_id", "left").select(
+    return per_run.filter(F.col("requested_ids") > 0).select(
         "run_id",
         "requested_ids",
         "accepted_ids",
@@ -138,7 +153,7 @@ def fetch_summary(requests: DataFrame, responses: DataFrame) -> DataFrame:
         "rejected_ids",
         "unanswered_ids",
         "requests",
-        F.coalesce("responses", F.lit(0)).alias("responses"),
+        "responses",
     )
 
 
