@@ -80,21 +80,32 @@ def fit_letters(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.
     return model | {UNKNOWN: np.full(BUCKETS, -math.log(BUCKETS), np.float32)}
 
 
+def letter_table(model: dict[str, np.ndarray]) -> np.ndarray:
+    """The model as one row a bucket; the last one, for blanks, says nothing."""
+    return np.vstack([np.stack([*model.values()], 1), np.zeros((1, len(model)), np.float32)])
+
+
+def letter_scores(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Log-likelihood of each text, up to FULL_LENGTH trigrams, in each language of the table."""
+    found = _trigrams(data, offsets)
+    sums = np.zeros((len(offsets) - 1, table.shape[1]))
+    full = np.flatnonzero(np.diff(offsets))
+    if len(full):
+        sums[full] = np.add.reduceat(table[found], offsets[full], axis=0)
+        counted = np.add.reduceat((found < BUCKETS).astype(np.float64), offsets[full])
+        sums[full] *= np.minimum(1.0, FULL_LENGTH / np.maximum(counted, 1))[:, None]
+    return sums
+
+
 def text_evidence(df: DataFrame, model: dict[str, np.ndarray], column: str = "text") -> DataFrame:
     """Rows with ``letters``: for each language of the model, in order, the text's log-likelihood up to FULL_LENGTH trigrams."""
     kept = df.drop("letters")
-    table = df.sparkSession.sparkContext.broadcast(np.vstack([np.stack([*model.values()], 1), np.zeros((1, len(model)), np.float32)]))
+    table = df.sparkSession.sparkContext.broadcast(letter_table(model))
     names = [c for c in kept.columns if c != column]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_blocks(batches, column, 1 << 20):
-            found = _trigrams(data, offsets)
-            sums = np.zeros((len(part), len(model)))
-            full = np.flatnonzero(np.diff(offsets))
-            if len(full):
-                sums[full] = np.add.reduceat(table.value[found], offsets[full], axis=0)
-                counted = np.add.reduceat((found < BUCKETS).astype(np.float64), offsets[full])
-                sums[full] *= np.minimum(1.0, FULL_LENGTH / np.maximum(counted, 1))[:, None]
+            sums = letter_scores(data, offsets, table.value)
             letters = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * len(model), pa.int32()), pa.array(sums.ravel()))
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), letters], names=[*names, "letters"])
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelframe.llm.groups import sorted_groups
 from reelframe.llm.stored import stored
 from reelframe.llm.words import mix, shingles, text_blocks, word_bounds, word_hashes
 
@@ -191,7 +192,7 @@ def near_copies(docs: DataFrame, key: str, threshold: float = SIMILARITY, recall
     dealt = dealt.repartition("near", "a", "b").sortWithinPartitions("near", "a", "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["near", "a", "b"]):
+        for group in sorted_groups(batches, ["near", "a", "b"]):
             if len(group["set_id"]) > 1:
                 links, root = _compare(group, threshold)
                 yield pa.RecordBatch.from_arrays([pa.array(group["set_id"]), pa.array(links), pa.array(root)], names=["set_id", "links", "root"])
@@ -207,31 +208,6 @@ def near_copies(docs: DataFrame, key: str, threshold: float = SIMILARITY, recall
     return members.join(by_set, "set_id", "left").select(key, F.coalesce("class_id", F.col(key)).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
-    """Runs of rows with equal keys from batches sorted by them, as arrays by column."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        values = np.stack([batch.column(k).to_numpy() for k in keys], 1)
-        cuts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(1)) + 1), len(batch)]
-        for a, b in zip(cuts, cuts[1:]):
-            now = tuple(values[a])
-            if held and now != last:
-                yield _arrays(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-            last = now
-    if held:
-        yield _arrays(held)
-
-
-def _arrays(parts: list[pa.RecordBatch]) -> dict[str, np.ndarray]:
-    table = pa.Table.from_batches(parts)
-    return {n: table.column(n).to_pylist() if pa.types.is_binary(table.schema.field(n).type) else table.column(n).to_numpy() for n in table.column_names}
-
-
 def near_copy_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of near copies and number of links of every document."""
     return near_copies(spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text"), "doc_id")
