@@ -78,7 +78,7 @@ def _training(docs: DataFrame) -> DataFrame:
     cut = templates.select("family", "template", "w", cuts.alias("c"))
     variants = cut.select("family", (F.col("template") + F.col("c.a") + F.col("c.b")).alias("n"), F.slice("w", F.col("c.a") + 1, F.greatest(F.lit(1), F.size("w") - F.col("c.a") - F.col("c.b"))).alias("w"))
     by_word = templates.select("family", F.explode("w").alias("word")).groupBy("word").agg(F.count_distinct("family").alias("families"))
-    names = [r.word for r in by_word.where("families = 1").collect()]
+    names = [r.word for r in by_word.where(F.col("families") < len({f for f, _ in TEMPLATES}) / 3).collect()]
     nameless = variants.select(F.lit(UNKNOWN).alias("family"), "n", F.filter("w", lambda x: ~x.isin(names)).alias("w"))
     every = max(1, docs.count() // ORDINARY_PARAGRAPHS)
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select(F.element_at(F.split("text", "\n"), -1).alias("text")).where(~speaks_of_licensing(F.col("text")))
