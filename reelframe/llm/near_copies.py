@@ -5,8 +5,9 @@ equal sets form one class at once.  The rest is found by recursive splitting:
 at every node of a tree, a few of a set's min-hash coordinates are drawn, the
 same for all sets of the node, and the set goes on to one child for each drawn
 coordinate, named by its value.  Similar sets share children, others part ways
-after a few levels.  Nodes with few sets are compared by brute force; larger
-ones are split further.  The whole is repeated until pairs at the threshold
+after a few levels.  Nodes with few sets are compared by brute force; in larger
+ones, sets that a one-bit sketch finds close to the node's first set stay
+together, and the others are split further.  The whole is repeated until pairs at the threshold
 are met with the wanted recall.  Every comparison is exact, on the full sets.
 """
 
@@ -14,14 +15,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.llm.groups import sorted_groups
-from reelframe.llm.stored import stored
+from reelframe.llm.stored import discard, stored
 from reelframe.llm.words import mix, shingles, text_blocks, word_bounds, word_hashes
 
 SHINGLE_WORDS = 5
@@ -41,6 +44,11 @@ ROUNDS = 3
 #: Sets in a node that are compared without further splitting.
 SMALL_NODE = 24
 
+#: Estimated similarities to a node's first set: from the lower one on a set
+#: stays with it, up to the higher one it is split off as well, so that a
+#: similar pair is never parted between the two.
+STAYS, LEAVES = 0.55, 0.8
+
 #: Shingles and sets that one comparison block holds, about.
 BLOCK_SHINGLES = 400_000
 BLOCK_SETS = 1500
@@ -49,25 +57,40 @@ _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779
 _FACTORS = (_SEEDS | np.uint64(1))[:, None]
 
 
+def _set_id(own: np.ndarray) -> int | None:
+    return int(mix(own).sum() >> np.uint64(1)) if len(own) else None
+
+
 def shingle_sets(docs: DataFrame, key: str) -> DataFrame:
-    """(key, set_id, n_shingles, minhashes, shingles) of every text; texts without words have set_id null."""
+    """(key, set_id, n_shingles, minhashes) of every text; texts without words have set_id null."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_blocks(batches):
             starts, ends, words = word_bounds(data, offsets)
             grams, bounds = shingles(word_hashes(data, starts, ends), words, SHINGLE_WORDS)
-            ids, sizes, low, sets = [], [], [], []
-            for a, b in zip(bounds, bounds[1:]):
-                own = np.unique(grams[a:b])
-                sizes.append(len(own))
-                ids.append(int(mix(own).sum() >> np.uint64(1)) if len(own) else None)
-                low.append((own * _FACTORS).min(1).tobytes() if len(own) else None)
-                sets.append(own.tobytes())
-            columns = [part.column(key), pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(low, pa.binary()), pa.array(sets, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=[key, "set_id", "n_shingles", "minhashes", "shingles"])
+            sets = [np.unique(grams[a:b]) for a, b in zip(bounds, bounds[1:])]
+            ids = [_set_id(own) for own in sets]
+            low = [(own * _FACTORS).min(1).tobytes() if len(own) else None for own in sets]
+            columns = [part.column(key), pa.array(ids, pa.int64()), pa.array([len(own) for own in sets], pa.int32()), pa.array(low, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=[key, "set_id", "n_shingles", "minhashes"])
+
+    return docs.select(key, "text").mapInArrow(build, f"`{key}` {dict(docs.dtypes)[key]}, set_id long, n_shingles int, minhashes binary")
 
-    kind = dict(docs.dtypes)[key]
-    return docs.select(key, "text").mapInArrow(build, f"`{key}` {kind}, set_id long, n_shingles int, minhashes binary, shingles binary")
+
+def _with_shingles(rows: DataFrame) -> DataFrame:
+    """The sorted distinct shingles of each row's text, in place of the text; rows whose set_id is not theirs go."""
+    names = [c for c in rows.columns if c != "text"]
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in text_blocks(batches):
+            starts, ends, words = word_bounds(data, offsets)
+            grams, bounds = shingles(word_hashes(data, starts, ends), words, SHINGLE_WORDS)
+            sets = [np.unique(grams[a:b]) for a, b in zip(bounds, bounds[1:])]
+            same = pa.array([_set_id(own) for own in sets], pa.int64())
+            rows = pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array([own.tobytes() for own in sets], pa.binary())], names=[*names, "shingles"])
+            yield rows.filter(pc.fill_null(pc.equal(same, part.column("set_id")), False))
+
+    return rows.mapInArrow(build, ", ".join([*(f"`{c}` {t}" for c, t in rows.dtypes if c != "text"), "shingles binary"]))
 
 
 def _runs(recall: float) -> int:
@@ -79,7 +102,10 @@ def _runs(recall: float) -> int:
 
 
 def _split(nodes: DataFrame) -> DataFrame:
-    """Children, LEVELS further down, of (set_id, node, minhashes) rows."""
+    """(set_id, node, a, b): children, LEVELS further down, of (set_id, node, minhashes) rows.
+
+    a and b are the set's sketch, one bit of each of 128 coordinates' hashes.
+    """
     limit = np.uint64(int(2**64 / (DRAWN_FOR * COORDINATES)))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,31 +113,35 @@ def _split(nodes: DataFrame) -> DataFrame:
             for first in range(0, len(batch), 5000):
                 part = batch.slice(first, 5000)
                 low = np.frombuffer(b"".join(part.column("minhashes").to_pylist()), np.uint64).reshape(-1, COORDINATES)
+                bits = (mix(np.concatenate([low, low[:, : 128 - COORDINATES] + np.uint64(1)], 1)) & np.uint64(1)).astype(np.uint8)
+                sketch = np.packbits(bits, axis=1).view(np.int64)
                 row, node = np.arange(len(part)), part.column("node").to_numpy().astype(np.uint64)
                 for _ in range(LEVELS):
                     at, drawn = np.nonzero(mix(node[:, None] ^ _SEEDS) < limit)
                     row, node = row[at], mix(node[at] * np.uint64(0x9E3779B97F4A7C15) + (low[row[at], drawn] ^ _SEEDS[drawn]))
-                yield pa.RecordBatch.from_arrays([part.column("set_id").take(pa.array(row)), pa.array(node.astype(np.int64))], names=["set_id", "node"])
+                columns = [part.column("set_id").take(pa.array(row)), *map(pa.array, (node.astype(np.int64), sketch[row, 0], sketch[row, 1]))]
+                yield pa.RecordBatch.from_arrays(columns, names=["set_id", "node", "a", "b"])
 
-    return nodes.select("set_id", "node", "minhashes").mapInArrow(descend, "set_id long, node long")
+    return nodes.select("set_id", "node", "minhashes").mapInArrow(descend, "set_id long, node long, a long, b long")
 
 
 def _meeting_sets(sets: DataFrame, recall: float) -> DataFrame:
     """(set_id, node) rows of the nodes in which sets meet to be compared."""
     roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(_runs(recall))), lambda r: F.xxhash64(r)))
     open_nodes = sets.select("set_id", "minhashes", roots.alias("node"))
-    met = None
+    whole = Window.partitionBy("node")
+    first = whole.orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    differ = F.bit_count(F.col("a").bitwiseXOR(F.first("a").over(first))) + F.bit_count(F.col("b").bitwiseXOR(F.first("b").over(first)))
+    met = []
     for left in reversed(range(ROUNDS)):
-        nodes = stored(_split(open_nodes), "near-copies-nodes")
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        counted = nodes.join(sizes, "node")
-        done = (counted.where(F.col("n") <= SMALL_NODE) if left else counted).select("set_id", "node")
-        met = done if met is None else met.unionByName(done)
-        large = counted.where(F.col("n") > SMALL_NODE).select("set_id", "node")
-        if left and large.isEmpty():
-            break
+        counted = _split(open_nodes).select("set_id", "node", F.count("*").over(whole).alias("n"), (1 - differ / 64).alias("alike")).where("n > 1")
+        nodes = stored(counted, "near-copies-nodes")
+        small = F.col("n") <= SMALL_NODE
+        met.append(nodes.where(small | (F.col("alike") >= STAYS) | F.lit(not left)).select("set_id", "node"))
+        large = nodes.where(~small & (F.col("alike") < LEAVES)).select("set_id", "node")
+        if not left or large.isEmpty():
+            return reduce(DataFrame.unionByName, met)
         open_nodes = large.join(sets.select("set_id", "minhashes"), "set_id")
-    return met
 
 
 def components(links: DataFrame, name: str) -> DataFrame:
@@ -121,17 +151,22 @@ def components(links: DataFrame, name: str) -> DataFrame:
     roots of roots, so a chain shrinks by more than half; it ends at the fixed point.
     """
     links = stored(links.select("id", "hub").distinct(), f"{name}-links")
-    roots = links.groupBy("id").agg(F.min("id").alias("root"))
+    roots, last = links.groupBy("id").agg(F.min("id").alias("root")), None
     while True:
         by_hub = links.join(roots, "id").groupBy("hub").agg(F.min("root").alias("low"))
         by_id = links.join(by_hub, "hub").groupBy("id").agg(F.min("low").alias("low"))
         moved = roots.join(by_id, "id")
         taken = moved.groupBy(F.col("root").alias("id")).agg(F.min("low").alias("next"))
-        lower = stored(moved.join(taken, "id", "left").select("id", F.least("low", "next").alias("root"), (F.least("low", "next") < F.col("root")).alias("moved")), f"{name}-roots")
-        jumped = lower.select("id", "root", "moved").join(lower.select(F.col("id").alias("root"), F.col("root").alias("further")), "root", "left")
-        roots = jumped.select("id", F.coalesce("further", "root").alias("root"))
+        lowest = F.least("low", "next")
+        lower = stored(moved.join(taken, "id", "left").select("id", lowest.alias("root"), (lowest < F.col("root")).alias("moved")), f"{name}-roots")
+        if last is not None:
+            discard(last)
+        last = lower
         if lower.where("moved").isEmpty():
-            return roots
+            discard(links)
+            return lower.select("id", "root")
+        further = lower.select(F.col("id").alias("root"), F.col("root").alias("further"))
+        roots = lower.select("id", "root").join(further, "root", "left").select("id", F.coalesce("further", "root").alias("root"))
 
 
 def _compare(batch: dict[str, np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -170,21 +205,21 @@ def near_copies(docs: DataFrame, key: str, threshold: float = SIMILARITY, recall
 
     Rows are in one class if a chain of links joins them, a link being a
     shingle similarity of at least the threshold; class_id is the smallest key
-    in it.  n_links counts the other rows that a row is linked to.  A text
+    in it.  n_links counts the other rows that a row is linked to.  A repeated row
+    counts as a copy.  A text
     without words is null in set and forms a class of its own with no links;
-    a text of fewer than five words is one shingle.  Keys must be unique.
+    a text of fewer than five words is one shingle.
     """
     full = stored(shingle_sets(docs, key), "near-copies-sets")
-    members = full.select(key, "set_id")
-    sets = full.where("set_id is not null").groupBy("set_id").agg(F.count("*").alias("copies"), F.min(F.col(key)).alias("first"))
-    firsts = sets.select("set_id", "copies", F.col("first").alias(key))
-    distinct = firsts.join(full.select(key, "n_shingles", "minhashes", "shingles"), key)
-    met = _meeting_sets(distinct.select("set_id", "minhashes"), recall)
+    sets = full.where("set_id is not null").groupBy("set_id").agg(F.count("*").alias("copies"), F.min(key).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("minhashes").alias("minhashes"))
+    met = _meeting_sets(sets.select("set_id", "minhashes"), recall)
     groups = components(met.select(F.col("set_id").alias("id"), F.col("node").alias("hub")), "near-copies-met").select(F.col("id").alias("set_id"), F.col("root").alias("near"))
+    known = sets.drop("minhashes")
+    met_sets = stored(groups.join(known, "set_id"), "near-copies-candidates")
 
     blocks_of = F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).cast("int")
-    rows = groups.join(distinct.select("set_id", "copies", "n_shingles", "shingles"), "set_id")
-    shapes = groups.join(distinct.select("set_id", "n_shingles"), "set_id").groupBy("near").agg(blocks_of.alias("blocks"))
+    rows = _with_shingles(met_sets.withColumnRenamed("first", key).join(docs.select(key, "text"), key).drop(key))
+    shapes = met_sets.groupBy("near").agg(blocks_of.alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     pairs = F.explode(F.transform(others, lambda o: F.struct(F.least(own, o).alias("a"), F.greatest(own, o).alias("b"), F.when(own == o, -1).when(own < o, 0).otherwise(1).alias("side"))))
@@ -198,14 +233,15 @@ def near_copies(docs: DataFrame, key: str, threshold: float = SIMILARITY, recall
                 yield pa.RecordBatch.from_arrays([pa.array(group["set_id"]), pa.array(links), pa.array(root)], names=["set_id", "links", "root"])
 
     found = stored(dealt.mapInArrow(compare, "set_id long, links long, root long"), "near-copies-found")
+    discard(met_sets)
     linked = found.where("links > 0")
     edges = linked.select(F.col("set_id").alias("id"), F.col("root").alias("hub")).unionByName(linked.select(F.col("root").alias("id"), F.col("root").alias("hub")))
     classes = components(edges, "near-copies-classes").select(F.col("id").alias("set_id"), F.col("root"))
     counts = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-    named = sets.join(classes, "set_id", "left").join(counts, "set_id", "left").select("set_id", "copies", "first", F.coalesce("root", "set_id").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
+    named = known.join(classes, "set_id", "left").join(counts, "set_id", "left").select("set_id", "copies", "first", F.coalesce("root", "set_id").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
     lowest = named.groupBy("root").agg(F.min("first").alias("class_id"))
     by_set = named.join(lowest, "root").select("set_id", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"))
-    return members.join(by_set, "set_id", "left").select(key, F.coalesce("class_id", F.col(key)).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return full.select(key, "set_id").join(by_set, "set_id", "left").select(key, F.coalesce("class_id", F.col(key)).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def near_copy_classes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,9 +252,9 @@ def near_copy_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each class of near copies, unchanged: the one with the smallest doc_id.
 
-    Rows without a doc_id stay as they are.
+    Rows without a doc_id stay as they are; rows that share one stay or go together.
     """
     named = docs.where("doc_id is not null")
-    classes = near_copies(named.select("doc_id", "text").dropDuplicates(["doc_id"]), "doc_id")
+    classes = near_copies(named.select("doc_id", "text"), "doc_id")
     gone = classes.where("class_id != doc_id").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelframe.llm.stored import stored
 from reelframe.llm.words import range_hashes, shingles, text_blocks, word_bounds, word_hashes
@@ -155,7 +156,7 @@ def shared_passages(docs: DataFrame, key: str) -> DataFrame:
 
 
 def cut_words(docs: DataFrame, spans: DataFrame, key: str) -> DataFrame:
-    """Documents without the words of their (key, first_word, end_word) spans; all other columns as they are."""
+    """Documents without the words of their (key, first_word, end_word) spans; ``_touched`` marks those that had any."""
     cuts = spans.groupBy(key).agg(F.collect_list(F.struct("first_word", "end_word")).alias("_cuts"))
     rows = docs.join(cuts, key, "left")
     names = docs.columns
@@ -168,13 +169,13 @@ def cut_words(docs: DataFrame, spans: DataFrame, key: str) -> DataFrame:
             for i, cuts in enumerate(part.column("_cuts").to_pylist()):
                 if cuts:
                     kept, at = [], offsets[i]
-                    for a, b in sorted((c["first_word"], c["end_word"]) for c in cuts):
+                    for a, b in sorted((c["first_word"], min(c["end_word"], words[i + 1] - words[i])) for c in cuts if c["first_word"] < words[i + 1] - words[i]):
                         kept.append(raw[at : max(at, starts[words[i] + a])])
                         at = max(at, ends[words[i] + b - 1])
                     texts[i] = (b"".join(kept) + raw[at : offsets[i + 1]]).decode()
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else part.column(n) for n in names], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else part.column(n) for n in names] + [part.column("_cuts").is_valid()], names=[*names, "_touched"])
 
-    return rows.select(*names, "_cuts").mapInArrow(cut, docs.schema)
+    return rows.select(*names, "_cuts").mapInArrow(cut, T.StructType([*docs.schema.fields, T.StructField("_touched", T.BooleanType())]))
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,11 +196,10 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     such passages goes.
     """
     named = docs.where("doc_id is not null")
-    spans = shared_passages(named.select("doc_id", "text").dropDuplicates(["doc_id"]), "doc_id").where("later")
+    spans = stored(shared_passages(named.select("doc_id", "text"), "doc_id").where("later"), "passage-spans")
     cut = cut_words(named, spans, "doc_id")
     blank = F.trim(F.regexp_replace("text", r"[\s\p{Punct}]+", "")) == ""
-    left = cut.join(spans.select("doc_id").distinct().withColumn("_touched", F.lit(True)), "doc_id", "left")
-    left = left.where(F.col("_touched").isNull() | ~blank).select(*docs.columns)
+    left = cut.where(~F.col("_touched") | ~blank).select(*docs.columns)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.char_length("text").cast(dict(docs.dtypes)["n_chars"]))
     return left.unionByName(docs.where("doc_id is null"))
