@@ -30,7 +30,10 @@ from reelframe.llm.words import EXACT_BYTE_CODES, range_hashes, text_blocks
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
 #: Entries a worker remembers of words and of pairs before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
+
+#: Bytes of text that are split and encoded at a time; arrays take some 60 times as much.
+ENCODED_BYTES = 2 << 20
 
 
 def _byte_letters() -> dict[str, int]:
@@ -236,7 +239,7 @@ def encode_texts(df: DataFrame, vocabulary: str, column: str = "text", into: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = _vocabulary(file.value)
-        for rows, data, offsets in text_blocks(batches, column):
+        for rows, data, offsets in text_blocks(batches, column, ENCODED_BYTES):
             raw = data.tobytes()
             if vocab.specials and vocab.specials.search(raw.decode()):
                 packed = pa.array([vocab.encode(raw[a:b].decode()) for a, b in zip(offsets, offsets[1:])], pa.binary())
