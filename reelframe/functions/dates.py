@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'yyyy', 'yyyy-M' or 'yyyy-M-d'; missing parts default to 1.
-_DATE_TEXT = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?$"
+_DATE_TEXT = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?\z"
 
 
 def parse_release_date(c: str | Column) -> Column:

@@ -50,8 +50,16 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_body(body: str | Column) -> Column:
-    """Variant of the body, or null when it is not valid JSON."""
-    return F.try_parse_json(_col(body))
+    """Variant of the body, or null unless it is exactly one valid JSON value.
+
+    The parser stops at the end of the first value.  Inside an object that
+    goes on after the body, anything behind that value is an error or leaves
+    other members than the two expected ones.  Repeated keys are invalid.
+    """
+    framed = F.try_parse_json(F.concat(F.lit('{"body":'), _col(body), F.lit(',"end of body":true}')))
+    members = F.try_variant_get(framed, "$", "map<string,variant>")
+    whole = (F.size(members) == 2) & F.map_contains_key(members, "end of body")
+    return F.when(whole, F.try_variant_get(framed, "$.body", "variant"))
 
 
 def top_level(v: str | Column) -> Column:

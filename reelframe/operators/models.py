@@ -7,15 +7,18 @@ film lands in the same split on every run and at every scale.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.functions.names import split_names
 from reelframe.session import checkpoint_root
 
 CLUSTER_FEATURES = ["budget_musd", "revenue_musd", "vote_average", "vote_count", "popularity", "runtime"]
@@ -61,7 +64,7 @@ def _nearest(centers: list[list[float]]) -> Column:
     return F.array_min(F.array(*cands))["k"]
 
 
-def movie_clusters(catalogue: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def movie_clusters(catalogue: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Film clusters that are a fixed point of Lloyd's k-means iteration.
 
     MLlib's k-means|| gives the starting centers; exact Lloyd rounds then run
@@ -81,7 +84,7 @@ def movie_clusters(catalogue: DataFrame, k: int = 8, seed: int = 7, max_rounds:
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=20, tol=0.0, initMode="k-means||").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = feats.withColumn("cluster", _nearest(centers))
         rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
         means = {r["cluster"]: [float(r[c]) for c in cols] for r in rows}
@@ -103,7 +106,8 @@ def movie_clusters(catalogue: DataFrame, k: int = 8, seed: int = 7, max_rounds:
                     means[i] = [float(far[c]) for c in cols]
                     break
         new_centers = [means[i] if i in means else centers[i] for i in range(k)]
-        if new_centers == centers:
+        # sums may differ in their last digits between rounds, as tasks end in another order
+        if all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for old, new in zip(centers, new_centers) for a, b in zip(old, new)):
             break
         centers = new_centers
     return feats.select("id", _nearest(centers).cast("int").alias("cluster"))
@@ -126,12 +130,12 @@ def _is_test(id_col: str = "id") -> Column:
     return F.pmod(F.col(id_col), F.lit(5)) == 0
 
 
-REVENUE_INPUTS = ["log_budget", "log_popularity", "log_votes"]
+REVENUE_INPUTS = ["log_budget", "log_popularity", "log_votes", "runtime_f", "rating_f", "genre_f"]
 
 
 def revenue_model(catalogue: DataFrame) -> DataFrame:
-    """Log-log linear regression of revenue on budget, popularity and votes
-    (box-office elasticities); predictions for held-out films."""
+    """Log-log linear regression of revenue on budget, popularity, votes,
+    runtime, rating and genres; predictions for held-out films."""
     films = catalogue.filter(
         (F.col("budget_musd") > 0)
         & (F.col("revenue_musd") > 0)
@@ -140,8 +144,11 @@ def revenue_model(catalogue: DataFrame) -> DataFrame:
         & F.col("runtime").isNotNull()
     )
     data = _features(films).withColumn("label", F.log10("revenue_musd"))
+    genres = films.select("id", split_names("genres").alias("genre_names"))
+    data = data.join(genres, "id")
     pipe = Pipeline(
         stages=[
+            CountVectorizer(inputCol="genre_names", outputCol="genre_f", binary=True, vocabSize=64),
             VectorAssembler(inputCols=REVENUE_INPUTS, outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="label"),
         ]

@@ -58,12 +58,12 @@ def rule_checks(raw: DataFrame) -> dict[str, Column]:
     return {
         "null_id": F.col("id").isNull(),
         "bad_title": F.col("title").isNull() | (strip_ws("title") == ""),
-        "bad_date": rd.isNotNull() & (rd != "") & ~F.coalesce(rd.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & rd.try_cast("date").isNotNull(), F.lit(False)),
+        "bad_date": rd.isNotNull() & (rd != "") & ~F.coalesce(rd.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & rd.try_cast("date").isNotNull(), F.lit(False)),
         "negative_money": F.coalesce(F.col("budget") < 0, F.lit(False)) | F.coalesce(F.col("revenue") < 0, F.lit(False)),
         "rating_range": F.coalesce((va < 0) | (va > 10), F.lit(False)),
         "votes_without_count": F.coalesce((F.col("vote_count") == 0) & va.isNotNull() & (va != 0), F.lit(False)),
         "bad_status": F.col("status").isNull() | ~F.col("status").isin(KNOWN_STATUSES),
-        "bad_imdb_id": F.coalesce(~F.col("imdb_id").rlike(r"^tt[0-9]{7,8}$"), F.lit(False)),
+        "bad_imdb_id": F.coalesce(~F.col("imdb_id").rlike(r"^tt[0-9]{7,8}\z"), F.lit(False)),
     }
 
 

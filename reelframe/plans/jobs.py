@@ -149,12 +149,13 @@ def validation_stage(raw: DataFrame, out_path: str) -> DataFrame:
 
 
 def publish_stage(spark: SparkSession, catalogue_path: str, fresh: DataFrame) -> DataFrame:
-    """Upsert fresh clean films into the catalogue checkpoint as its next version.
+    """Upsert fresh clean films into the catalogue checkpoint as its next version, or its first.
 
     The previous version stays readable if the write fails; running it twice
     with the same fresh rows gives the same table.
     """
-    current = checkpoints.read_checkpoint(spark, catalogue_path, CLEAN_SCHEMA)
+    published = checkpoints.exists(spark, catalogue_path)
+    current = checkpoints.read_checkpoint(spark, catalogue_path, CLEAN_SCHEMA) if published else spark.createDataFrame([], CLEAN_SCHEMA)
     checkpoints.write_checkpoint(publish.upsert_catalogue(current, fresh), catalogue_path)
     return checkpoints.read_checkpoint(spark, catalogue_path, CLEAN_SCHEMA)
 

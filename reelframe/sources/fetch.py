@@ -28,6 +28,9 @@ from reelframe.schemas import RESPONSE_SCHEMA
 
 Transport = Callable[[dict, float], tuple]
 
+#: Ids of attempts logged here start above any that a log counted from 1 has.
+FETCHED_IDS = 1 << 62
+
 
 def http_transport(base_url: str, api_key: str | None = None, language: str = "en-US") -> Transport:
     """A urllib transport for `{base_url}/{movie_id}?append_to_response=credits`."""
@@ -101,7 +104,7 @@ def fetch_attempts(
                     error = f"HTTP {status}" if status is not None else "network error"
                 out.append(
                     {
-                        "response_id": int(row["request_id"]) * 16 + attempt,
+                        "response_id": FETCHED_IDS + int(row["request_id"]) * 1000 + attempt,
                         "request_id": int(row["request_id"]),
                         "run_id": int(row["run_id"]),
                         "movie_id": int(row["movie_id"]),

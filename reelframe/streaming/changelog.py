@@ -20,11 +20,11 @@ BATCH = "_batch"
 
 
 def response_stream(spark: SparkSession, folder: str, file_glob: str = "api_responses*", max_files_per_trigger: int | None = None) -> DataFrame:
-    """The response log read as a stream of Parquet files from a folder."""
-    reader = spark.readStream.schema(RESPONSE_SCHEMA).option("pathGlobFilter", file_glob)
+    """The response log read as a stream: all Parquet files, and folders of part files, that match in a folder."""
+    reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def run_to_changelog(updates: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True, processing_time: str | None = None):
