@@ -115,6 +115,8 @@ def text_evidence(df: DataFrame, model: dict[str, np.ndarray], column: str = "te
 
 def _best(scores: list[Column], names: list[str]) -> Column:
     """Language with the highest score; the first in order on a tie."""
+    if len(names) == 1:
+        return F.lit(names[0])
     return F.greatest(*(F.struct(s.alias("score"), F.lit(-i).alias("at"), F.lit(n).alias("lang")) for i, (s, n) in enumerate(zip(scores, names)))).lang
 
 

@@ -97,26 +97,35 @@ def text_features(df: DataFrame) -> DataFrame:
 
 
 def _train(features: list[np.ndarray], toxic: np.ndarray, size: int, groups: np.ndarray) -> np.ndarray:
-    """Weights of ``size`` words and the intercept, by accelerated gradient steps.
+    """Weights of ``size`` words and the intercept, by accelerated gradient steps of a safe length.
 
     ``groups`` are the identity terms among the words.  In a linear model, a
     swap of terms changes the score by the difference of their weights, and a
-    removal by the weight itself, so the penalty needs only their counts.
+    removal by the weight itself, so the penalty needs only their counts; it is
+    applied in closed form after each step.
     """
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
     column = np.concatenate([*features, np.zeros(0, np.int64)]).astype(np.int64)
     mentions = np.bincount(column, minlength=size)[groups] / max(1, len(toxic))
     weight = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum()))
-    w, momentum, bias = np.zeros(size + 1), np.zeros(size + 1), 0
-    for step in range(600):
+    top = np.full(size + 1, 1 / np.sqrt(size + 1))
+    for _ in range(30):  # the largest curvature, by power iteration
+        along = weight * (top[size] + np.bincount(row, top[column], len(toxic)))
+        top = np.append(np.bincount(column, along[row], size), along.sum())
+        curvature = np.linalg.norm(top)
+        top /= curvature
+    length = 1 / (0.3 * curvature + RIDGE)
+    pull = length * COUNTERFACTUAL * (mentions + 1 / max(1, len(toxic)))
+    w, momentum = np.zeros(size + 1), np.zeros(size + 1)
+    for step in range(1500):
         ahead = w + step / (step + 3) * (w - momentum)
         score = ahead[size] + np.bincount(row, ahead[column], len(toxic))
         error = weight * (1 / (1 + np.exp(-score)) - toxic)
         slope = np.append(np.bincount(column, error[row], size), error.sum())
         slope[:size] += RIDGE * ahead[:size]
-        own = ahead[groups]
-        slope[groups] += COUNTERFACTUAL * (mentions + 1 / max(1, len(toxic))) * (own + (own - own.mean() if len(own) else 0))
-        momentum, w = w, ahead - 2.0 * slope
+        momentum, w = w, ahead - length * slope
+        if len(groups):
+            w[groups] = (w[groups] + pull * w[groups].mean()) / (1 + pull) / (1 + pull)
     return w
 
 
