@@ -57,6 +57,11 @@ _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779
 _FACTORS = (_SEEDS | np.uint64(1))[:, None]
 
 
+def _minhashes(own: np.ndarray) -> np.ndarray:
+    """Lowest value of each coordinate's hash over a set, a few thousand shingles at a time."""
+    return np.min([(own[i : i + 4096] * _FACTORS).min(1) for i in range(0, len(own), 4096)], axis=0)
+
+
 def _set_id(own: np.ndarray) -> int | None:
     return int(mix(own).sum() >> np.uint64(1)) if len(own) else None
 
@@ -70,7 +75,7 @@ def shingle_sets(docs: DataFrame, key: str) -> DataFrame:
             grams, bounds = shingles(word_hashes(data, starts, ends), words, SHINGLE_WORDS)
             sets = [np.unique(grams[a:b]) for a, b in zip(bounds, bounds[1:])]
             ids = [_set_id(own) for own in sets]
-            low = [(own * _FACTORS).min(1).tobytes() if len(own) else None for own in sets]
+            low = [_minhashes(own).tobytes() if len(own) else None for own in sets]
             columns = [part.column(key), pa.array(ids, pa.int64()), pa.array([len(own) for own in sets], pa.int32()), pa.array(low, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=[key, "set_id", "n_shingles", "minhashes"])
 
@@ -110,8 +115,8 @@ def _split(nodes: DataFrame) -> DataFrame:
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 5000):
-                part = batch.slice(first, 5000)
+            for first in range(0, len(batch), 2000):
+                part = batch.slice(first, 2000)
                 low = np.frombuffer(b"".join(part.column("minhashes").to_pylist()), np.uint64).reshape(-1, COORDINATES)
                 bits = (mix(np.concatenate([low, low[:, : 128 - COORDINATES] + np.uint64(1)], 1)) & np.uint64(1)).astype(np.uint8)
                 sketch = np.packbits(bits, axis=1).view(np.int64)

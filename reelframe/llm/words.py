@@ -11,7 +11,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+#: Bytes of text that are worked on at a time; arrays take some 60 times as much.
+BLOCK_BYTES = 1 << 20
 
 #: Letters, digits and everything outside ASCII.
 WORD_BYTES = np.zeros(256, bool)
