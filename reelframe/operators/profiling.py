@@ -76,13 +76,12 @@ def rule_failures(raw: DataFrame) -> DataFrame:
 
 def validate_raw_records(raw: DataFrame) -> DataFrame:
     """Per film id and rule, the number of raw rows failing it (null ids together)."""
-    checks = rule_checks(raw)
-    failed = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in checks.items()]))
-    return (
-        raw.select("id", F.explode(failed).alias("rule"))
-        .groupBy("id", "rule")
-        .agg(F.count(F.lit(1)).alias("failing_rows"))
-    )
+    return failures_by_rule(rule_failures(raw))
+
+
+def failures_by_rule(failing: DataFrame) -> DataFrame:
+    """Rows per film id and rule of a table with failed_rules."""
+    return failing.select("id", F.explode("failed_rules").alias("rule")).groupBy("id", "rule").agg(F.count(F.lit(1)).alias("failing_rows"))
 
 
 # ------------------------------------------------- DuckDB reference queries

@@ -197,7 +197,12 @@ def response_verdicts(responses: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_payloads(responses: DataFrame) -> DataFrame:
-    return quarantine_reasons(responses).select(
+    """The quarantined responses with the length of their bodies instead of the bodies."""
+    return quarantine_report(quarantine_reasons(responses))
+
+
+def quarantine_report(quarantined: DataFrame) -> DataFrame:
+    return quarantined.select(
         "response_id",
         "request_id",
         "movie_id",

@@ -139,23 +139,25 @@ def triage_stage(responses_log: DataFrame, out_dir: str) -> DataFrame:
 def quarantine_stage(responses_log: DataFrame, out_path: str) -> DataFrame:
     """Write unusable successful responses, bodies included, to a rejected table."""
     checkpoints.write_checkpoint(responses.quarantine_reasons(responses_log), out_path)
-    return responses.quarantine_bad_payloads(responses_log)
+    return responses.quarantine_report(checkpoints.read_checkpoint(responses_log.sparkSession, out_path))
 
 
 def validation_stage(raw: DataFrame, out_path: str) -> DataFrame:
     """Rule-check raw records, writing failing rows with their rules to a quarantine table."""
     checkpoints.write_checkpoint(profiling.rule_failures(raw), out_path)
-    return profiling.validate_raw_records(raw)
+    return profiling.failures_by_rule(checkpoints.read_checkpoint(raw.sparkSession, out_path))
 
 
-def publish_stage(spark: SparkSession, catalogue_path: str, fresh: DataFrame) -> DataFrame:
+def publish_stage(spark: SparkSession, catalogue_path: str, fresh: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """Upsert fresh clean films into the catalogue checkpoint as its next version, or its first.
 
-    The previous version stays readable if the write fails; running it twice
+    A first version builds on ``start``, if given.  The previous version stays readable if the write fails; running it twice
     with the same fresh rows gives the same table.
     """
-    published = checkpoints.exists(spark, catalogue_path)
-    current = checkpoints.read_checkpoint(spark, catalogue_path, CLEAN_SCHEMA) if published else spark.createDataFrame([], CLEAN_SCHEMA)
+    if checkpoints.exists(spark, catalogue_path):
+        current = checkpoints.read_checkpoint(spark, catalogue_path, CLEAN_SCHEMA)
+    else:
+        current = spark.createDataFrame([], CLEAN_SCHEMA) if start is None else start
     checkpoints.write_checkpoint(publish.upsert_catalogue(current, fresh), catalogue_path)
     return checkpoints.read_checkpoint(spark, catalogue_path, CLEAN_SCHEMA)
 

@@ -67,8 +67,8 @@ def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per film id and rule, the number of raw rows failing it (null ids together)."""
-    return profiling.validate_raw_records(_raw(spark, base_dir))
+    """Per film id and rule, the number of raw rows failing it; the failing rows are stored with their rules."""
+    return jobs.validation_stage(_raw(spark, base_dir), work_dir(spark, "invalid-records"))
 
 
 def people_directory(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,8 +100,8 @@ def approx_top_actors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def triage_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final outcome, attempt count and final status of every answered request."""
-    return responses.triage_responses(_resp(spark, base_dir))
+    """Final outcome of every answered request; accepted and rejected responses are stored as two tables."""
+    return jobs.triage_stage(_resp(spark, base_dir), work_dir(spark, "triage"))
 
 
 def fetch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,8 +110,8 @@ def fetch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Successful responses that cannot be used as a film record, with the reason."""
-    return responses.quarantine_bad_payloads(_resp(spark, base_dir))
+    """Successful responses that cannot be used as a film record, with the reason; they are stored with their bodies."""
+    return jobs.quarantine_stage(_resp(spark, base_dir), work_dir(spark, "quarantine"))
 
 
 def unknown_payload_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -390,8 +390,9 @@ def stream_latest_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per id of either side: the fresh row whole when present, else the published one."""
-    return publish.upsert_catalogue(_cat(spark, base_dir), cleaning.clean_records(_raw(spark, base_dir)))
+    """The catalogue with freshly cleaned films merged in, stored as a new version and read back."""
+    fresh = cleaning.clean_records(_raw(spark, base_dir))
+    return jobs.publish_stage(spark, work_dir(spark, "catalogue"), fresh, start=_cat(spark, base_dir))
 
 
 def catalogue_changes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -72,11 +72,12 @@ def fetch_attempts(
     sleep: Callable[[float], None] | None = None,
     clock: Callable[[], float] | None = None,
 ) -> DataFrame:
-    """One response-log row per HTTP attempt for every request row.
+    """One response-log row per HTTP attempt; a run fetches each film once, for its first request.
 
     requests needs request_id, run_id and movie_id; other columns are passed
-    to the transport unchanged.  response_id is request_id * 16 + attempt,
-    so a re-run of the same request writes the same ids.
+    to the transport unchanged, and requests without a movie_id are left out.
+    response_id follows from request_id and attempt, so a re-run of the same
+    request writes the same ids.
     """
     partitions = max(1, concurrency // max(1, threads_per_task))
     threads = max(1, min(threads_per_task, concurrency))
@@ -132,10 +133,16 @@ def fetch_attempts(
             frame["http_status"] = frame["http_status"].astype("Int32")
             yield frame
 
-    return requests.repartition(partitions).mapInPandas(run_partition, RESPONSE_SCHEMA)
+    return one_per_film(requests).repartition(partitions).mapInPandas(run_partition, RESPONSE_SCHEMA)
+
+
+def one_per_film(requests: DataFrame) -> DataFrame:
+    """The first request of each film in each run, with all its columns."""
+    known = requests.where("movie_id is not null")
+    first = known.groupBy("run_id", "movie_id").agg(F.min_by(F.struct(*known.columns), "request_id").alias("request"))
+    return first.select("request.*")
 
 
 def pending_requests(requests: DataFrame, pending: DataFrame) -> DataFrame:
-    """Requests of the (run_id, movie_id) pairs that never got a response, one per pair."""
-    first = requests.join(pending.select("run_id", "movie_id"), ["run_id", "movie_id"], "left_semi")
-    return first.groupBy("run_id", "movie_id").agg(F.min("request_id").alias("request_id"))
+    """Requests of the (run_id, movie_id) pairs that never got a response."""
+    return requests.join(pending.select("run_id", "movie_id"), ["run_id", "movie_id"], "left_semi")
