@@ -31,6 +31,9 @@ NEIGHBOURS = 16
 #: First words by which suffixes are ordered; a passage holds them after any first minimiser.
 ORDER_WORDS = PASSAGE_WORDS - NEIGHBOURS - 2
 
+#: A suffix that makes up a larger share of all than one in this many is matched by broadcast; so few can.
+FREQUENT = 1000
+
 RUNS = "side int, order_key long, `{key}` {kind}, run int, first_word int, end_word int, later boolean, context binary"
 
 
@@ -136,6 +139,19 @@ def _extend(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([*row.columns, pa.array([0], pa.int32())], names=[*row.schema.names, "more"])
 
 
+def _with_first(marks: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Marks of repeated suffixes with the first document of each.
+
+    At most FREQUENT suffixes can be frequent.  They are broadcast, so that the
+    marks of a very common passage stay where they are; the others are joined.
+    """
+    frequent = F.col("n") > marks.count() / FREQUENT
+    common = F.broadcast(repeated.where(frequent).select("order_key", F.col("first").alias("common")))
+    told = marks.join(common, "order_key", "left")
+    rare = told.where("common is null").drop("common").join(repeated.where(~frequent).select("order_key", "first"), "order_key")
+    return told.where("common is not null").withColumnRenamed("common", "first").unionByName(rare)
+
+
 def shared_passages(docs: DataFrame, key: str) -> DataFrame:
     """(key, first_word, end_word, later) of each passage that a document shares with another one.
 
@@ -144,8 +160,9 @@ def shared_passages(docs: DataFrame, key: str) -> DataFrame:
     unique and not null; null and short texts share nothing.
     """
     marks = stored(suffix_marks(docs, key), "passage-marks")
-    repeated = marks.groupBy("order_key").agg(F.min(key).alias("first"), F.max(key).alias("last")).where("first != last").select("order_key", "first")
-    hits = marks.join(repeated, "order_key").groupBy(key).agg(F.collect_list(F.struct("word", "order_key", (F.col("first") < F.col(key)).alias("later"))).alias("hits"))
+    shared = marks.groupBy("order_key").agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("n")).where("first != last")
+    repeated = stored(shared.select("order_key", "first", "n"), "passage-repeats")
+    hits = _with_first(marks, repeated).groupBy(key).agg(F.collect_list(F.struct("word", "order_key", (F.col("first") < F.col(key)).alias("later"))).alias("hits"))
     runs = _matched_runs(docs.select(key, "text").join(hits, key), key)
     ordered = runs.repartition("side", "order_key").sortWithinPartitions("side", "order_key", key)
     kind = dict(docs.dtypes)[key]
