@@ -37,7 +37,9 @@ def test_near_copies_and_odd_texts(docs):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, *range(3, 9)}
 
 
-def test_shared_passages_stay_once(docs):
+@pytest.mark.parametrize("frequent", [1000, 1])
+def test_shared_passages_stay_once(docs, monkeypatch, frequent):
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
     spans = {r.doc_id: (r.first_word, r.end_word, r.later) for r in passages.shared_passages(docs.where("doc_id > 2"), "doc_id").collect()}
     assert spans == {3: (90, 150, False), 4: (0, 60, True)}
     left = {r.doc_id: r.text for r in passages.remove_repeated(docs.where("doc_id > 2")).collect()}
