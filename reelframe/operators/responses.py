@@ -3,9 +3,9 @@
 The response log has one row per HTTP attempt and may hold exact copies of
 a row (same response_id).  Operators that are insensitive to copies (any,
 min, max, distinct counts) aggregate directly; the others de-duplicate on
-response_id first.  Bodies are large (up to tens of KB), so every operator
-computes what it needs from the body in the scan stage and drops the body
-before the first shuffle.
+response_id first.  Bodies are large (up to tens of KB), so reports compute
+what they need from the body in the scan stage and drop it before the first
+shuffle; only tables that store bodies move them.
 """
 
 from __future__ import annotations
