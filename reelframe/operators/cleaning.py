@@ -35,11 +35,11 @@ MIN_NON_NULL = 10
 RELEASED = "Released"
 
 
-def flatten_record(raw: DataFrame) -> DataFrame:
+def flatten_record(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Row-local flattening and repair of raw records (no shuffle).
 
     Gives the 22 published columns plus status, backdrop_path and
-    origin_country.
+    origin_country, after the columns to keep as they are.
     """
 
     def nz(c: str) -> Column:
@@ -47,6 +47,7 @@ def flatten_record(raw: DataFrame) -> DataFrame:
 
     vote_count = F.col("vote_count")
     return raw.select(
+        *keep,
         F.col("id"),
         F.col("title"),
         mask_placeholder("tagline").alias("tagline"),

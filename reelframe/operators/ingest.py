@@ -9,7 +9,7 @@ a mergeable max aggregation so a hot film collapses on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions.payload import integer_field, is_object, parse_body, record_columns
@@ -18,13 +18,18 @@ from pyspark.sql import types as T
 from reelframe.schemas import CAST_ENTRY, CREW_ENTRY, PAYLOAD_FIELDS, PAYLOAD_KEYS, RAW_COLUMNS
 
 
+def is_film_record(v: str | Column) -> Column:
+    """True when the variant is a film record for the requested id; never null."""
+    return F.coalesce(is_object(v) & (integer_field(v, "$.id") == F.col("movie_id")), F.lit(False))
+
+
 def usable_responses(responses: DataFrame) -> DataFrame:
     """Status-200 rows whose body is a film record for the requested id, with its variant."""
     v = parse_body("body")
     return (
         responses.filter(F.col("http_status") == 200)
         .select("response_id", "movie_id", "fetched_at", v.alias("v"))
-        .filter(is_object("v") & (integer_field("v", "$.id") == F.col("movie_id")))
+        .filter(is_film_record("v"))
     )
 
 

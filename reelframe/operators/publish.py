@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.operators.cleaning import CLEAN_MOVIES_SQL
@@ -25,6 +25,28 @@ def upsert_catalogue(published: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
+def _differing(a: str, b: str, columns: list[str]) -> Column:
+    """Names of the columns in which two structs differ; null equals null."""
+    return F.array_compact(F.array(*[F.when(~F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")), F.lit(c)) for c in columns]))
+
+
+def publish_history(versions: DataFrame) -> DataFrame:
+    """The published versions that added or changed each film, with the differing columns.
+
+    Each version of a film is compared with the one before that holds it.  Of
+    several rows for a film in one version, that with the highest record_id counts.
+    """
+    others = [c for c in CLEAN_SCHEMA.fieldNames() if c != "id"]
+    rows = versions.groupBy("id", "version").agg(F.max_by(F.struct("published_at", *others), "record_id").alias("n"))
+    by_version = Window.partitionBy("id").orderBy("version")
+    told = rows.select("*", F.lag("n").over(by_version).alias("p"), F.lag("version").over(by_version).alias("previous_version"))
+    new = F.col("previous_version").isNull()
+    changed = F.when(new, F.array().cast("array<string>")).otherwise(_differing("p", "n", others))
+    return told.select(
+        "id", "version", "n.published_at", F.when(new, "insert").otherwise("update").alias("change"), changed.alias("changed_columns"), "previous_version"
+    ).where((F.col("change") == "insert") | (F.array_size("changed_columns") > 0))
+
+
 def catalogue_changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
     """insert / update / same / only_published per id, with the differing columns."""
     fresh = _conform(fresh, published)
@@ -32,9 +54,7 @@ def catalogue_changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
     p = published.select("id", F.struct(*others).alias("p"), F.lit(True).alias("_in_p"))
     n = fresh.select("id", F.struct(*others).alias("n"), F.lit(True).alias("_in_n"))
     both = p.join(n, "id", "full_outer")
-    diffs = F.array_compact(
-        F.array(*[F.when(~F.col(f"p.{c}").eqNullSafe(F.col(f"n.{c}")), F.lit(c)) for c in others])
-    )
+    diffs = _differing("p", "n", others)
     in_p = F.coalesce("_in_p", F.lit(False))
     in_n = F.coalesce("_in_n", F.lit(False))
     change = (
@@ -77,3 +97,13 @@ SELECT id,
        vote_count_delta
 FROM j
 """
+
+PUBLISH_HISTORY_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY id, version ORDER BY record_id DESC) AS pos FROM catalogue_versions),
+     j AS (SELECT *, lag(version) OVER w AS previous_version, {", ".join(f'lag("{c}") OVER w AS "old_{c}"' for c in _OTHERS)}
+           FROM r WHERE pos = 1 WINDOW w AS (PARTITION BY id ORDER BY version)),
+     d AS (SELECT *, list_filter([{", ".join(f"""CASE WHEN "{c}" IS DISTINCT FROM "old_{c}" THEN '{c}' END""" for c in _OTHERS)}], lambda x: x IS NOT NULL) AS diffs FROM j)
+SELECT id, version, published_at, CASE WHEN previous_version IS NULL THEN 'insert' ELSE 'update' END AS change,
+       CASE WHEN previous_version IS NULL THEN []::VARCHAR[] ELSE diffs END AS changed_columns, previous_version
+FROM d WHERE previous_version IS NULL OR len(diffs) > 0
+"""

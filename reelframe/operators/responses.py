@@ -57,17 +57,15 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
     errors until attempts ran out).  Also carries per-request latency and
     wait figures over distinct response rows.
 
-    The log is partitioned once by request_id; de-duplication on
-    (request_id, response_id) and the per-request aggregation both reuse
-    that partitioning, so the whole operator is a single shuffle.
+    Copies of a response collapse before the first shuffle, and the responses
+    of a request before the second, so a request with very many rows is
+    never gathered in one task.
     """
     slim = with_body_flags(responses).select(
         "request_id", "response_id", "run_id", "movie_id", "attempt", "http_status", "fetched_at", "latency_ms", "body_ok"
     )
-    distinct_rows = (
-        slim.repartition("request_id")
-        .groupBy("request_id", "response_id")
-        .agg(*[F.first(c).alias(c) for c in ["run_id", "movie_id", "attempt", "http_status", "fetched_at", "latency_ms", "body_ok"]])
+    distinct_rows = slim.groupBy("request_id", "response_id").agg(
+        *[F.first(c).alias(c) for c in ["run_id", "movie_id", "attempt", "http_status", "fetched_at", "latency_ms", "body_ok"]]
     )
     per_req = distinct_rows.groupBy("request_id").agg(
         F.first("run_id").alias("run_id"),

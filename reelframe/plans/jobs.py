@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.operators import charts, cleaning, enrich, ingest, profiling, publish, rankings, responses, search, summaries
+from reelframe.operators import charts, cleaning, enrich, ingest, profiling, publish, rankings, relational, responses, search, summaries
 from reelframe.schemas import CLEAN_SCHEMA, RAW_SCHEMA
 from reelframe.sources import checkpoints, fetch
 
@@ -162,6 +162,12 @@ def publish_stage(spark: SparkSession, catalogue_path: str, fresh: DataFrame, st
     return checkpoints.read_checkpoint(spark, catalogue_path, CLEAN_SCHEMA)
 
 
+def export_stage(raw: DataFrame, out_path: str) -> DataFrame:
+    """Write the nested records as relational tables, committed together; returns the links table."""
+    checkpoints.write_checkpoint_set(relational.relational_tables(raw), out_path)
+    return checkpoints.read_checkpoint_member(raw.sparkSession, out_path, "links")
+
+
 def resume_fetch(requests: DataFrame, responses_log: DataFrame, transport, log_path: str, **fetch_options) -> DataFrame:
     """Fetch only the (run, film) pairs that never got a response and append
     their attempts to the response log table at log_path (Parquet, append)."""

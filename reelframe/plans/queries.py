@@ -8,11 +8,13 @@ lazy DataFrame; nothing is collected or cached here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelframe.operators import (
     charts,
     cleaning,
     enrich,
+    fetch_planning,
     genres,
     graph,
     ingest,
@@ -386,9 +388,47 @@ def stream_latest_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return streams.stream_latest_payloads(spark, base_dir, work_dir(spark, "latest-payloads"))
 
 
+def stream_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalogue kept current from the response log: each usable record is cleaned and upserted as it arrives."""
+    return streams.stream_catalogue(spark, base_dir, work_dir(spark, "stream-catalogue"), start=_cat(spark, base_dir))
+
+
+# ---------------------------------------------------- planning of fetches
+
+
+def fetch_rate_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, the highest request concurrency at which the share of 429 answers stayed under a tenth."""
+    return fetch_planning.fetch_rate_plan(_resp(spark, base_dir))
+
+
+def audience_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How fast each film gains votes and popularity between logged fetches, fastest first."""
+    return fetch_planning.audience_growth(_resp(spark, base_dir)).orderBy(F.desc("votes_per_day"), "movie_id")
+
+
+def refresh_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Film ids that the next fetch run should request, each once."""
+    return fetch_planning.refresh_queue(_cat(spark, base_dir), _req(spark, base_dir), _resp(spark, base_dir))
+
+
+def trace_requested_films(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far every requested film got, and why it is missing from the clean catalogue."""
+    return fetch_planning.trace_requested_films(_req(spark, base_dir), _resp(spark, base_dir))
+
+
 # ------------------------------------------------------- composed stages
 
 
+def publish_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The published catalogue versions that changed a film, when, and in which columns."""
+    return publish.publish_history(tables.read_table(spark, base_dir, "catalogue_versions"))
+
+
+def relational_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links between films and the people, companies and other things they mention; all tables are stored."""
+    return jobs.export_stage(_raw(spark, base_dir), work_dir(spark, "relational"))
+
+
 def publish_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     """The catalogue with freshly cleaned films merged in, stored as a new version and read back."""
     fresh = cleaning.clean_records(_raw(spark, base_dir))

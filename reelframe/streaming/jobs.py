@@ -19,7 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.payload import integer_field, is_object, number_field, parse_body, string_field
+from reelframe.operators.cleaning import flatten_record, passes_row_filters
+from reelframe.operators.ingest import parse_records
+from reelframe.operators.publish import upsert_catalogue
 from reelframe.operators.responses import status_class
+from reelframe.schemas import CLEAN_SCHEMA
 from reelframe.streaming.changelog import current_values, response_stream, run_to_changelog
 
 DEFAULT_DELAY: str | None = None
@@ -106,6 +110,21 @@ def stream_latest_payloads(spark: SparkSession, folder: str, work_dir: str, file
     )
 
 
+def stream_catalogue(spark: SparkSession, folder: str, work_dir: str, start: DataFrame | None = None, files: str = LOG_FILES) -> DataFrame:
+    """The clean catalogue, kept current from the log: every film record is cleaned and upserted as it arrives.
+
+    Of a film's records that pass the cleaning, the latest replaces its row of
+    ``start`` (an empty catalogue if None); a record that fails changes nothing.
+    """
+    records = flatten_record(parse_records(response_stream(spark, folder, files)), keep=("fetched_at", "response_id"))
+    columns = CLEAN_SCHEMA.fieldNames()
+    record = F.struct("fetched_at", "response_id", *[c for c in columns if c != "id"])
+    latest = records.groupBy("id").agg(F.max(F.when(passes_row_filters(), record)).alias("rec"))
+    run_to_changelog(latest, f"{work_dir}/changelog", f"{work_dir}/checkpoint")
+    fresh = spark.read.parquet(f"{work_dir}/changelog").where("rec is not null").groupBy("id").agg(F.max("rec").alias("rec")).select("id", "rec.*")
+    return upsert_catalogue(spark.createDataFrame([], CLEAN_SCHEMA) if start is None else start, fresh.select(*columns))
+
+
 # ------------------------------------------------- DuckDB reference queries
 # The final tables the streams converge to, stated over the whole log.
 

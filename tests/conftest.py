@@ -17,7 +17,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["movies_raw", "catalogue", "api_responses", "fetch_requests"]
+TABLES = ["movies_raw", "catalogue", "api_responses", "fetch_requests", "catalogue_versions"]
 
 
 @pytest.fixture(scope="session")
