@@ -2,10 +2,11 @@
 
 Of all word positions only minimisers are kept: those whose next words hash
 lowest among their neighbours.  They depend on the words alone, so two copies
-of a passage keep the same ones.  The suffixes that begin there are brought in
-order by their first words; equal neighbours from different documents are a
-match.  Runs of matches are then extended word by word to the left and to the
-right against the neighbour in that order, and count if they are long enough.
+of a passage keep the same ones.  The suffixes that begin there are grouped by
+their first words; equal ones from different documents are a match.  Any shared
+passage holds a match near its beginning.  So the suffixes of all words shortly
+before a match are then grouped in the same way, by as many words as a passage
+has at least: equal ones are shared passages, and overlapping ones are joined.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,15 +29,12 @@ PASSAGE_WORDS = 50
 DECIDING_WORDS = 8
 NEIGHBOURS = 16
 
-#: First words by which suffixes are ordered; a passage holds them after any first minimiser.
+#: First words by which these suffixes are grouped; a passage holds them after any first minimiser.
 ORDER_WORDS = PASSAGE_WORDS - NEIGHBOURS - 2
 
 #: A suffix that makes up a larger share of all than one in this many is matched by broadcast; so few can.
 FREQUENT = 1000
 
-RUNS = "side int, order_key long, `{key}` {kind}, run int, first_word int, end_word int, later boolean, context binary"
-
-
 def _minimisers(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Kept positions, in order, of texts whose word hashes lie end to end."""
     if len(hashes) < PASSAGE_WORDS:
@@ -71,80 +69,39 @@ def suffix_marks(docs: DataFrame, key: str) -> DataFrame:
     return docs.select(key, "text").mapInArrow(mark, f"`{key}` {dict(docs.dtypes)[key]}, word int, order_key long")
 
 
-def _matched_runs(matched: DataFrame, key: str) -> DataFrame:
-    """Two rows for each run of matches in a text, one a side, with the words next to it."""
+def passage_marks(matched: DataFrame, key: str) -> DataFrame:
+    """(key, word, order_key) of every suffix that begins less than NEIGHBOURS words before one of the text's ``hits``.
+
+    The order key is the hash of its first PASSAGE_WORDS words; shorter suffixes are left out.
+    """
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_blocks(batches):
             starts, ends, words = word_bounds(data, offsets)
-            hashes = word_hashes(data, starts, ends)
-            out: list[tuple] = []
-            for name, hits, a, b in zip(part.column(key).to_pylist(), part.column("hits").to_pylist(), words, words[1:]):
-                hits = sorted((h["word"], h["order_key"], h["later"]) for h in hits)
-                at, later = np.array([h[0] for h in hits]), np.array([h[2] for h in hits])
-                cuts = [0, *(np.flatnonzero((np.diff(at) > ORDER_WORDS) | (later[1:] != later[:-1])) + 1), len(at)]
-                for run, (i, j) in enumerate(zip(cuts, cuts[1:])):
-                    first, end = int(at[i]), int(at[j - 1]) + ORDER_WORDS
-                    before = hashes[max(a, a + first - NEIGHBOURS) : a + first][::-1]
-                    after = hashes[a + end : min(b, a + end + NEIGHBOURS)]
-                    out.append((0, hits[i][1], name, run, first, end, hits[i][2], before.tobytes()))
-                    out.append((1, hits[j - 1][1], name, run, first, end, hits[i][2], after.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema) if out else pa.RecordBatch.from_pylist([], schema=schema)
-
-    kind = dict(matched.dtypes)[key]
-    types = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
-    schema = pa.schema([("side", pa.int32()), ("order_key", pa.int64()), (key, types[kind]), ("run", pa.int32()), ("first_word", pa.int32()), ("end_word", pa.int32()), ("later", pa.bool_()), ("context", pa.binary())])
-    return matched.select(key, "text", "hits").mapInArrow(runs, RUNS.format(key=key, kind=kind))
-
-
-def _same_words(a: bytes, b: bytes) -> int:
-    """Equal words at the start of two contexts."""
-    n = min(len(a), len(b)) // 8
-    differ = np.flatnonzero(np.frombuffer(a, np.int64, n) != np.frombuffer(b, np.int64, n))
-    return int(differ[0]) if len(differ) else n
-
-
-def _extend(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Rows in order, each with the words it shares beyond its match with the first of its group or the one before.
-
-    The first of a group is compared with the one that follows it.
-    """
-    group, first, before, waiting = None, b"", b"", None
-    for batch in batches:
-        kept = [c for c in batch.schema.names if c not in ("context", "order_key")]
-        sides, keys, contexts = (batch.column(c).to_pylist() for c in ("side", "order_key", "context"))
-        more, late = np.zeros(len(batch), np.int32), []
-        for i, (side, order_key, context) in enumerate(zip(sides, keys, contexts)):
-            if (side, order_key) != group:
-                if waiting is not None:
-                    late.append((waiting, 0))
-                group, first, waiting = (side, order_key), context, (batch.select(kept).slice(i, 1), i)
-                more[i] = -1
-            else:
-                more[i] = _same_words(first, context)
-                if waiting is not None:
-                    late.append((waiting, int(more[i])))
-                    waiting = None
-                elif context != before:
-                    more[i] = max(more[i], _same_words(before, context))
-                else:
-                    more[i] = max(more[i], previous)
-            before, previous = context, more[i]
-        for (row, _), n in late:
-            yield pa.RecordBatch.from_arrays([*row.columns, pa.array([n], pa.int32())], names=[*kept, "more"])
-        done = pa.array(more >= 0)
-        yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, pa.array(more)], names=[*kept, "more"]).filter(done)
-    if waiting is not None:
-        row = waiting[0]
-        yield pa.RecordBatch.from_arrays([*row.columns, pa.array([0], pa.int32())], names=[*row.schema.names, "more"])
-
-
-def _with_first(marks: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Marks of repeated suffixes with the first document of each.
+            hits = part.column("hits")
+            first = np.repeat(words[:-1], hits.value_lengths().to_numpy())
+            at = hits.flatten().to_numpy() + first
+            near = np.zeros(len(starts), bool)
+            for back in range(NEIGHBOURS):
+                near[(at - back)[at - back >= first]] = True
+            at = np.flatnonzero(near)
+            text = np.searchsorted(words, at, "right") - 1
+            whole = at + PASSAGE_WORDS <= words[text + 1]
+            at, text = at[whole], text[whole]
+            keys = range_hashes(word_hashes(data, starts, ends), at, at + PASSAGE_WORDS)
+            yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(text)), pa.array((at - words[text]).astype(np.int32)), pa.array(keys.astype(np.int64))], names=[key, "word", "order_key"])
+
+    return matched.select(key, "text", "hits").mapInArrow(mark, f"`{key}` {dict(matched.dtypes)[key]}, word int, order_key long")
+
+
+def _in_several(marks: DataFrame, key: str) -> DataFrame:
+    """Marks of the suffixes that several documents have, with the ``first`` document of each.
 
     At most FREQUENT suffixes can be frequent.  They are broadcast, so that the
     marks of a very common passage stay where they are; the others are joined.
     """
+    shared = marks.groupBy("order_key").agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("n")).where("first != last")
+    repeated = stored(shared.select("order_key", "first", "n"), "passage-repeats")
     frequent = F.col("n") > marks.count() / FREQUENT
     common = F.broadcast(repeated.where(frequent).select("order_key", F.col("first").alias("common")))
     told = marks.join(common, "order_key", "left")
@@ -159,17 +116,13 @@ def shared_passages(docs: DataFrame, key: str) -> DataFrame:
     that a document with a smaller key has the passage too.  Keys must be
     unique and not null; null and short texts share nothing.
     """
-    marks = stored(suffix_marks(docs, key), "passage-marks")
-    shared = marks.groupBy("order_key").agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("n")).where("first != last")
-    repeated = stored(shared.select("order_key", "first", "n"), "passage-repeats")
-    hits = _with_first(marks, repeated).groupBy(key).agg(F.collect_list(F.struct("word", "order_key", (F.col("first") < F.col(key)).alias("later"))).alias("hits"))
-    runs = _matched_runs(docs.select(key, "text").join(hits, key), key)
-    ordered = runs.repartition("side", "order_key").sortWithinPartitions("side", "order_key", key)
-    kind = dict(docs.dtypes)[key]
-    extended = ordered.mapInArrow(lambda batches: _extend(batches, key), f"side int, `{key}` {kind}, run int, first_word int, end_word int, later boolean, more int")
-    more = lambda side: F.coalesce(F.max(F.when(F.col("side") == side, F.col("more"))), F.lit(0))
-    whole = extended.groupBy(key, "run", "first_word", "end_word", "later").agg((F.col("first_word") - more(0)).alias("from"), (F.col("end_word") + more(1)).alias("to"))
-    return whole.where(F.col("to") - F.col("from") >= PASSAGE_WORDS).select(key, F.col("from").alias("first_word"), F.col("to").alias("end_word"), "later")
+    hits = _in_several(stored(suffix_marks(docs, key), "passage-marks"), key).groupBy(key).agg(F.collect_list("word").alias("hits"))
+    marks = stored(passage_marks(docs.select(key, "text").join(hits, key), key), "passage-starts")
+    found = _in_several(marks, key).select(key, "word", (F.col("first") < F.col(key)).alias("later"))
+    in_order = Window.partitionBy(key, "later").orderBy("word")
+    begins = F.coalesce(F.col("word") - F.lag("word").over(in_order) > PASSAGE_WORDS, F.lit(True))
+    joined = found.withColumn("begins", begins).withColumn("passage", F.count_if("begins").over(in_order))
+    return joined.groupBy(key, "later", "passage").agg(F.min("word").alias("first_word"), (F.max("word") + PASSAGE_WORDS).alias("end_word")).select(key, "first_word", "end_word", "later")
 
 
 def cut_words(docs: DataFrame, spans: DataFrame, key: str) -> DataFrame:
@@ -199,8 +152,10 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its passages of 50 words and more that other documents hold too, and how many words they make."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     found = shared_passages(docs, "doc_id").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word", "later"))).alias("passages"))
-    length = lambda only: F.aggregate("passages", F.lit(0), lambda n, p: n + F.when(only(p), p.end_word - p.first_word).otherwise(0)).cast("long")
-    counted = found.select("doc_id", "passages", length(lambda p: F.lit(True)).alias("n_repeated"), length(lambda p: p.later).alias("n_removable"))
+    none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
+    further = lambda done, p: F.struct((done.n + F.greatest(F.lit(0), p.end_word - F.greatest(done.end, p.first_word))).alias("n"), F.greatest(done.end, p.end_word).alias("end"))
+    length = lambda spans: F.aggregate(spans, none, further, lambda done: done.n.cast("long"))
+    counted = found.select("doc_id", "passages", length(F.col("passages")).alias("n_repeated"), length(F.filter("passages", lambda p: p.later)).alias("n_removable"))
     return docs.select("doc_id").join(counted, "doc_id", "left").select(
         "doc_id", F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"), F.coalesce("n_removable", F.lit(0)).alias("n_removable"), F.coalesce("passages", F.array()).alias("passages")
     )

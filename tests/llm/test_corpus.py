@@ -46,6 +46,25 @@ def test_shared_passages_stay_once(docs, monkeypatch, frequent):
     assert left[4].split() == prose(4, 80).split() and left[3] == docs.where("doc_id = 3").first().text and len(left) == 6
 
 
+def test_short_passages_in_several_documents(spark):
+    r = random.Random(11)
+    texts = []
+    for i in range(60):
+        passage = prose(1000 + i, 50 + i % 15)
+        openings = [prose(5000 + 10 * i, 40)] * 2 + [prose(5001 + 10 * i + k, 40) for k in range(3)]
+        texts += [f"{o.split(' ', 20 + k)[-1]} {passage} {prose(9000 + 10 * i + k, r.randrange(40))}" for k, o in enumerate(openings[: 3 + i % 3])]
+    held: dict[tuple, set[int]] = {}
+    windows = lambda text: enumerate(zip(*(text.split()[k:] for k in range(50))))
+    for i, text in enumerate(texts):
+        for _, w in windows(text):
+            held.setdefault(w, set()).add(i)
+    covered = lambda spans: {w for a, b in spans for w in range(a, b)}
+    found: dict[int, list] = {i: [] for i in range(len(texts))}
+    for row in passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id").collect():
+        found[row.doc_id].append((row.first_word, row.end_word))
+    assert {i: covered(s) for i, s in found.items()} == {i: covered((at, at + 50) for at, w in windows(t) if len(held[w]) > 1) for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("shipped", [1000, 0])
 def test_benchmark_windows(spark, docs, monkeypatch, shipped):
     monkeypatch.setattr(decontaminate, "MAX_SHIPPED_WINDOWS", shipped)
