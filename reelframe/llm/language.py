@@ -27,7 +27,7 @@ UNKNOWN = "und"
 #: Hash buckets of letter trigrams.
 BUCKETS = 1 << 15
 
-#: Labelled texts that the letter model is fitted on, about.
+#: Distinct texts of each language that the letter model is fitted on, about; a language with fewer gives all.
 TRAINING_ROWS = 5000
 
 #: Trigrams that count in full; a longer text is not more certain than this.
@@ -55,12 +55,13 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def fit_letters(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
     """Log-probabilities of trigram buckets for each language of a (lang, text) table.
 
-    About ``rows`` rows, chosen by the hash of their text, are read; null
+    About ``rows`` distinct texts of each language, chosen by their hash, are
+    read, so that rare languages are known however large the table is; null
     languages and texts are left out.  ``und`` is the even distribution.
     """
     labelled = labelled.select("lang", "text").where("lang is not null and text is not null")
-    every = max(1, labelled.count() // rows)
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
+    sizes = labelled.groupBy("lang").agg(F.greatest(F.lit(1), F.floor(F.approx_count_distinct(F.xxhash64("text")) / rows)).alias("every"))
+    sample = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), "every") == 0).select("lang", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

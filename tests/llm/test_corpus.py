@@ -99,6 +99,12 @@ def test_languages_and_rejected_texts(spark):
     assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == set(range(60))
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [("en", f"the and of to {i}") for i in range(3000)] + [("ka", f"და არის რომ {i}") for i in range(3)] + [("el", "και το να")] * 900
+    model = language.fit_letters(spark.createDataFrame(rows, "lang string, text string"), 10)
+    assert model.keys() == {"en", "ka", "el", language.UNKNOWN}
+
+
 def test_unigram_score_and_better_model(spark):
     texts = [prose(i, 80, 60) for i in range(40)] + [None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
