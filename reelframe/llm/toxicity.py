@@ -44,10 +44,16 @@ COUNTERFACTUAL = 10.0
 CUT = 0.7
 
 
-def _hashes(words: list[str]) -> np.ndarray:
-    raw = [w.encode() for w in words]
+def _hashes(raw: list[bytes]) -> np.ndarray:
     ends = np.cumsum([len(r) for r in raw])
-    return word_hashes(np.frombuffer(b"".join(raw), np.uint8), ends - [len(r) for r in raw], ends)
+    return word_hashes(np.frombuffer(b"".join(raw), np.uint8), ends - [len(r) for r in raw], ends).astype(np.int64) & ~3
+
+
+def _names_groups(features: np.ndarray) -> np.ndarray:
+    """Which features an identity term gives: as a word, or at any higher level by its beginning."""
+    terms = [t.encode() for t in IDENTITY_TERMS]
+    beginnings = [t[:STEM_BYTES] for t in terms if len(t) > STEM_BYTES]
+    return np.where(features & 3 == 0, np.isin(features & ~3, _hashes(terms)), np.isin(features & ~3, _hashes(beginnings)))
 
 
 def _features(data: np.ndarray, offsets: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +156,7 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]
     data = sample.select("toxic", held.alias("words")).collect()
     sample.unpersist()
     features = [np.searchsorted(words, np.array(r.words, np.int64)) for r in data]
-    groups = np.flatnonzero(np.isin(words, _hashes(IDENTITY_TERMS).astype(np.int64) & ~3))
+    groups = np.flatnonzero(_names_groups(words))
     return {"words": words, "weights": _train(features, np.array([r.toxic for r in data]), len(words), groups)}
 
 

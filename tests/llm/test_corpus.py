@@ -128,6 +128,16 @@ def test_identity_terms_are_no_evidence(spark):
     assert score[2] > 0.7 > 0.3 > score[0] and abs(score[0] - score[1]) < 0.05 and 0 <= score[3] < 0.5
 
 
+def test_repeated_long_identity_terms_are_no_evidence(spark):
+    r = random.Random(6)
+    plain = lambda: " ".join(r.choices([f"w{i}" for i in range(50)], k=20))
+    rows = [(plain() + (f" idiot{i % 20}" if i % 3 == 0 else "") + (" immigrants w1 immigrants" if i % 3 == 0 and i % 2 else ""), int(i % 3 == 0)) for i in range(600)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    asked = spark.createDataFrame([(0, "w1 immigrants w2 immigrants w3 immigrants"), (1, "w1 w2 w3")], "i int, text string")
+    score = {r.i: r.score for r in toxicity.score_toxicity(asked, model).collect()}
+    assert abs(score[0] - score[1]) < 0.05
+
+
 def test_nearest_vectors_against_brute_force(spark):
     x = np.random.default_rng(3).standard_normal((400, 16))
     x[7] = x[9] = x[8]
