@@ -43,8 +43,22 @@ TEMPLATES = (
     ("CC0", "To the extent possible under law the author has waived all copyright and dedicated this work to the public domain CC0"),
 )
 
-#: Every statement about a licence has one of these in it.
-LICENSING_STEMS = ("licen", "copyright", "permission", "redistribut", "public domain", "public license")
+#: Statements of rights that belong to no family.
+RIGHTS_STATEMENTS = (
+    "All rights reserved",
+    "Some rights reserved",
+    "Copyright by the author all rights reserved",
+    "No part of this publication may be reproduced without the prior written permission of the publisher",
+)
+
+#: Every statement about a licence or rights has one of these in it, once hyphens and line ends are blanks.
+LICENSING_STEMS = (
+    "licen", "copyright", "permission", "redistribut", "public domain", "rights reserved", "creative commons", "cc by", "cc0",
+    "gpl", "gnu general", "gnu lesser", "gnu affero", "apache 2", "mpl 2", "mozilla public", "bsd 2", "bsd 3", "under bsd", "under the bsd", "under mit", "under the mit",
+)
+
+#: Ends of paragraphs: blank lines, and line ends behind a full sentence; other line ends only wrap a paragraph.
+PARAGRAPH_END = r"\n\s*\n|(?<=[.!?])[\s\"')]*\n"
 
 UNKNOWN, NONE = "unknown", "none"
 
@@ -57,7 +71,9 @@ GIVEN_UP = 0.02
 
 
 def speaks_of_licensing(text: Column) -> Column:
-    return reduce(Column.__or__, (F.contains(F.lower(text), F.lit(stem)) for stem in LICENSING_STEMS))
+    flat = F.replace(F.replace(F.lower(text), F.lit("\n"), F.lit(" ")), F.lit("-"), F.lit(" "))
+    # As the variable of a function, the text is made flat once and not for every stem.
+    return F.exists(F.array(flat), lambda t: reduce(Column.__or__, (F.contains(t, F.lit(stem)) for stem in LICENSING_STEMS)))
 
 
 def word_ngrams(w: Column) -> Column:
@@ -66,8 +82,8 @@ def word_ngrams(w: Column) -> Column:
     return F.array_distinct(F.concat(of(1), of(2), of(3)))
 
 
-def _templates(spark: SparkSession) -> DataFrame:
-    rows = spark.createDataFrame([(i, family, text) for i, (family, text) in enumerate(TEMPLATES)], "template int, family string, text string")
+def _templates(spark: SparkSession, statements: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
+    rows = spark.createDataFrame([(i, family, text) for i, (family, text) in enumerate(statements)], "template int, family string, text string")
     return computed_once(rows, "w", words(F.col("text")))
 
 
@@ -75,15 +91,16 @@ def _training(docs: DataFrame) -> DataFrame:
     """(family, grams, part) rows; part 1 is for calibration."""
     templates = _templates(docs.sparkSession)
     cuts = F.explode(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(2)), lambda a: F.transform(F.sequence(F.lit(0), F.lit(2)), lambda b: F.struct(a.alias("a"), b.alias("b"))))))
-    cut = templates.select("family", "template", "w", cuts.alias("c"))
-    variants = cut.select("family", (F.col("template") + F.col("c.a") + F.col("c.b")).alias("n"), F.slice("w", F.col("c.a") + 1, F.greatest(F.lit(1), F.size("w") - F.col("c.a") - F.col("c.b"))).alias("w"))
+    varied = lambda rows: rows.select("family", "template", "w", cuts.alias("c")).select("family", (F.col("template") + F.col("c.a") + F.col("c.b")).alias("n"), F.slice("w", F.col("c.a") + 1, F.greatest(F.lit(1), F.size("w") - F.col("c.a") - F.col("c.b"))).alias("w"))
+    variants = varied(templates)
+    rights = varied(_templates(docs.sparkSession, tuple((UNKNOWN, text) for text in RIGHTS_STATEMENTS)))
     by_word = templates.select("family", F.explode("w").alias("word")).groupBy("word").agg(F.count_distinct("family").alias("families"))
     names = [r.word for r in by_word.where(F.col("families") < len({f for f, _ in TEMPLATES}) / 3).collect()]
     nameless = variants.select(F.lit(UNKNOWN).alias("family"), "n", F.filter("w", lambda x: ~x.isin(names)).alias("w"))
     every = max(1, docs.count() // ORDINARY_PARAGRAPHS)
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select(F.element_at(F.split("text", "\n"), -1).alias("text")).where(~speaks_of_licensing(F.col("text")))
+    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select(F.element_at(F.split("text", PARAGRAPH_END), -1).alias("text")).where(~speaks_of_licensing(F.col("text")))
     ordinary = sample.select(F.lit(NONE).alias("family"), F.lit(0).alias("n"), words(F.col("text")).alias("w"))
-    rows = computed_once(variants.unionByName(nameless).unionByName(ordinary).select("family", "n", "w"), "grams", word_ngrams(F.col("w")))
+    rows = computed_once(variants.unionByName(nameless).unionByName(rights).unionByName(ordinary).select("family", "n", "w"), "grams", word_ngrams(F.col("w")))
     return rows.select("family", "grams", (F.col("n") % 4 == 3).cast("int").alias("part"))
 
 
@@ -107,11 +124,15 @@ def fit_families(docs: DataFrame) -> tuple[list[str], DataFrame, list[float], fl
 def licence_paragraphs(docs: DataFrame, key: str) -> DataFrame:
     """(key, paragraph, text, family, probability) of every paragraph that states a licence.
 
-    Paragraphs are lines, counted from 0.  Null and empty texts have none.
+    Paragraphs, which may be wrapped over several lines, are counted from 0.
+    Each is scored as a whole and line by line, as its lines may as well be
+    statements of their own; ``text`` is what states the family.  A paragraph is
+    unknown only if no part of it names a family.  Null and empty texts have none.
     """
     families, weights, intercepts, threshold = fit_families(docs)
-    lines = docs.where(speaks_of_licensing(F.col("text"))).select(key, F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(speaks_of_licensing(F.col("text")))
-    grams = computed_once(computed_once(lines, "w", words(F.col("text"))), "grams", word_ngrams(F.col("w"))).drop("w")
+    paragraphs = docs.where(speaks_of_licensing(F.col("text"))).select(key, F.posexplode(F.split("text", PARAGRAPH_END)).alias("paragraph", "text")).where(speaks_of_licensing(F.col("text")))
+    parts = paragraphs.select(key, "paragraph", F.explode(F.array_distinct(F.concat(F.array("text"), F.split("text", "\n")))).alias("text")).where(speaks_of_licensing(F.col("text")))
+    grams = computed_once(computed_once(parts, "w", words(F.col("text"))), "grams", word_ngrams(F.col("w"))).drop("w")
     rows = grams.select(key, "paragraph", "text", F.explode("grams").alias("gram"))
     shared = _templates(docs.sparkSession).select("template", "family", F.explode(word_ngrams(F.col("w"))).alias("gram"))
     held = shared.groupBy("gram").agg(F.collect_list("template").alias("templates"))
@@ -125,7 +146,11 @@ def licence_paragraphs(docs: DataFrame, key: str) -> DataFrame:
     named = scored.select("*", best.family.alias("_best"), (1 / total).alias("probability"))
     confirmed = reduce(Column.__or__, ((F.col("_best") == family) & (F.col(f"_t{t}") >= CONFIRMING_SHARE) for t, (family, _) in enumerate(TEMPLATES)))
     family = F.when(confirmed & (F.col("probability") >= threshold), F.col("_best")).otherwise(UNKNOWN)
-    return named.where(F.col("_best") != NONE).select(key, "paragraph", "text", family.alias("family"), "probability")
+    stated = named.where(F.col("_best") != NONE).select(key, "paragraph", "text", family.alias("family"), "probability")
+    once = stated.groupBy(key, "paragraph", "family").agg(F.struct(F.max_by("text", "probability").alias("text"), "family", F.max("probability").alias("probability")).alias("found"))
+    found = once.groupBy(key, "paragraph").agg(F.collect_list("found").alias("found"))
+    told = F.filter("found", lambda f: (f.family != UNKNOWN) | (F.size("found") == 1))
+    return found.select(key, "paragraph", F.inline(told))
 
 
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:

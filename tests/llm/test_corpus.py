@@ -167,6 +167,27 @@ def test_licence_statements(spark, docs):
     assert found[100] == "MIT" and found[101] == "Apache-2.0" and found[102] == licences.UNKNOWN and not found.keys() & {104, 105}
 
 
+def test_wrapped_notices_and_rights_statements(spark, docs):
+    mit = """Copyright (c) 2020 A. Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    texts = [mit, gpl, "w1 w2 w3.\nAll rights reserved.", "Available under CC BY 4.0", "w1 w2 w3.\nw4 w5.", prose(8, 300) + "\nLicensed under CC BY-NC 4.0."]
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(texts, 100)), "doc_id long, text string"))
+    found: dict[int, set[str]] = {}
+    for row in licences.licence_paragraphs(rows, "doc_id").collect():
+        found.setdefault(row.doc_id, set()).add(row.family)
+    assert found == {100: {"MIT"}, 101: {"GPL-3.0"}, 102: {licences.UNKNOWN}, 103: {"CC-BY"}, 105: {"CC-BY-NC"}}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_copies.keep_one_of_each(none).count() == passages.remove_repeated(none).count() == language.keep_known_languages(none).count() == 0
