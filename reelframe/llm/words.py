@@ -32,8 +32,14 @@ _BYTE_CODES = EXACT_BYTE_CODES[LOWER]
 _powers: list[np.ndarray] = []
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Row slices with the bytes of their texts and the offsets of each text; null counts as empty."""
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES, cut_after: np.ndarray | None = None
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Row slices with the bytes of their texts and the offsets of each text; null counts as empty.
+
+    With ``cut_after``, a text of more than ``size`` bytes comes in several blocks, each
+    with its row, that end behind one of these bytes.
+    """
     for batch in batches:
         text = batch.column(column).cast(pa.large_string()).fill_null("")
         _, ends, data = text.buffers()
@@ -42,6 +48,17 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
         first = 0
         while first < len(text):
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+            at, end = int(offsets[first]), int(offsets[last])
+            while cut_after is not None and end - at > size:
+                behind = at + size
+                while behind < end and not cut_after[data[behind - 1]]:
+                    behind += 1
+                yield batch.slice(first, 1), data[at:behind], np.array([0, behind - at])
+                at = behind
+            if at > offsets[first]:
+                yield batch.slice(first, 1), data[at:end], np.array([0, end - at])
+                first = last
+                continue
             yield batch.slice(first, last - first), data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
             first = last
 
