@@ -38,3 +38,16 @@ def normalized_title(c: str | Column) -> Column:
         )
 
     return F.pandas_udf(normalize, "string")(F.col(c) if isinstance(c, str) else c)
+
+
+def composed_lower(c: str | Column) -> Column:
+    """Text in Unicode NFC and lower case; a vectorised Python function for the reasons given above."""
+
+    def compose(texts):
+        import unicodedata
+
+        import pandas as pd
+
+        return pd.Series([None if t is None else unicodedata.normalize("NFC", t).lower() for t in texts], dtype=object)
+
+    return F.pandas_udf(compose, "string")(F.col(c) if isinstance(c, str) else c)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.operators import (
+    as_of,
     charts,
     cleaning,
     enrich,
@@ -19,14 +20,17 @@ from reelframe.operators import (
     graph,
     ingest,
     models,
+    paths,
     people,
     profiling,
     publish,
     rankings,
+    recommend,
     responses,
     search,
     similarity,
     summaries,
+    text_search,
 )
 from reelframe.plans import jobs
 from reelframe.streaming import jobs as streams
@@ -494,3 +498,26 @@ def costar_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def costar_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of people in the undirected co-star graph (scores sum to 1)."""
     return graph.costar_rank(_raw(spark, base_dir))
+
+
+def recommend_films(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most similar films of each film, by shared people, genres, companies and franchise."""
+    return recommend.recommend_films(_cat(spark, base_dir))
+
+
+def overview_search(spark: SparkSession, base_dir: str, words: str = "retired detective island", n: int = 10) -> DataFrame:
+    """The films whose overviews fit a few words best, from a word index that is stored first."""
+    path = work_dir(spark, "word-index")
+    text_search.write_word_index(_cat(spark, base_dir), path)
+    return text_search.search_overviews(spark, path, words, n)
+
+
+def costar_path(spark: SparkSession, base_dir: str, pairs: DataFrame | None = None) -> DataFrame:
+    """The shortest chain of shared films for each pair of people; by default, all pairs of the ten highest ids."""
+    raw = _raw(spark, base_dir)
+    return paths.costar_path(raw, paths.highest_pairs(raw) if pairs is None else pairs)
+
+
+def response_catalogue_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every logged response, the catalogue row of its film that was in force when it came in."""
+    return as_of.response_catalogue_version(_resp(spark, base_dir), tables.read_table(spark, base_dir, "catalogue_versions"))
