@@ -173,13 +173,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: (capture_id, main, requests, metadata), joined through concurrent-to identifiers.
 
-    ``main`` is the response, revisit or resource.  A request may name it or be
+    Each record keeps all its columns, so a caller that needs no payloads can
+    leave them out beforehand.  ``main`` is the response, revisit or resource.  A request may name it or be
     named by it, and metadata may name either.  Requests and metadata whose main
     record is missing make up a capture without one; a record given twice counts
     once among these, but a main record given twice is two captures.  Other record
     types, and requests and metadata that no identifier ties to anything, are left out.
     """
-    content = F.struct("record_id", "target_uri", "date", "http_head", "payload")
+    content = F.struct(*[c for c in records.columns if c not in ("record_type", "concurrent_to", "refers_to")])
     is_main = F.col("record_type").isin(*MAIN_TYPES)
     links = records.select("record_id", "record_type", F.explode("concurrent_to").alias("to"))
     named = links.where(is_main).select(F.col("to").alias("named"), F.col("record_id").alias("of"))
@@ -192,7 +193,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     placed = beside.join(request_of, "named", "left").withColumn("capture_id", F.coalesce("of", F.when(~asked, F.col("named")))).where("capture_id is not null")
     both = placed.groupBy("capture_id").agg(F.collect_set(F.when(asked, F.col("content"))).alias("requests"), F.collect_set(F.when(~asked, F.col("content"))).alias("metadata"))
 
-    main = records.where(is_main).select(F.col("record_id").alias("capture_id"), F.struct("record_type", "refers_to", "payload_digest", content.alias("content")).alias("main"))
+    main = records.where(is_main).select(F.col("record_id").alias("capture_id"), F.struct("record_type", "refers_to", content.alias("content")).alias("main"))
     none = F.array().cast(dict(both.dtypes)["requests"])
     return main.join(both, "capture_id", "full").select("capture_id", "main", F.coalesce("requests", none).alias("requests"), F.coalesce("metadata", none).alias("metadata"))
 
@@ -202,14 +203,17 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{base_dir}/pages.parquet")
     path = work_dir(spark, "archives")
     write_archives(pages.select(F.col("page_id").alias("key"), "url", F.col("html").alias("payload")), path)
-    captures = assemble_captures(stored(read_records(spark, path), "archive-records"))
+    records = read_records(spark, path).withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_sha256": F.sha2("payload", 256)})
+    # Pages are only measured here, so they need not travel to the join.
+    records = records.withColumn("payload", F.when(F.col("record_type") == "metadata", F.col("payload")))
+    captures = assemble_captures(stored(records, "archive-records"))
     about = F.decode(F.get("metadata", F.lit(0))["payload"], "UTF-8")
     number = lambda text, name: F.regexp_extract(text, rf"(?m)^{name}: *(-?\d+)", 1).try_cast("bigint")
     again = F.col("main.record_type") == "revisit"
     return captures.where("main is not null").select(
         number(about, "key").alias("page_id"),
-        F.when(again, number(F.col("main.content.http_head"), "Content-Length")).otherwise(F.octet_length("main.content.payload")).cast("long").alias("payload_bytes"),
-        F.when(again, F.substring_index("main.payload_digest", ":", -1)).otherwise(F.sha2("main.content.payload", 256)).alias("payload_digest"),
+        F.when(again, number(F.col("main.content.http_head"), "Content-Length")).otherwise(F.col("main.content.payload_bytes")).alias("payload_bytes"),
+        F.when(again, F.substring_index("main.content.payload_digest", ":", -1)).otherwise(F.col("main.content.payload_sha256")).alias("payload_digest"),
         F.col("main.record_type").alias("record_type"),
         number(about, "first-key").alias("refers_to"),
     )

@@ -35,7 +35,7 @@ def test_equal_payloads_are_revisits(spark, tmp_path):
     ids = {r.metadata[0].payload.decode().split("\r\n")[0]: r.main for r in found}
     assert {k for k, m in ids.items() if m.record_type == "revisit"} == {"key: 5", "key: 9"}
     first = ids["key: 3"]
-    assert ids["key: 9"].refers_to == first.content.record_id and ids["key: 9"].payload_digest == "sha256:" + hashlib.sha256(long.encode()).hexdigest()
+    assert ids["key: 9"].refers_to == first.content.record_id and ids["key: 9"].content.payload_digest == "sha256:" + hashlib.sha256(long.encode()).hexdigest()
     assert ids["key: 9"].content.payload == b"" and f"Content-Length: {len(long)}" in ids["key: 9"].content.http_head
 
 
