@@ -5,8 +5,9 @@ equal sets form one class at once.  The rest is found by recursive splitting:
 at every node of a tree, a few of a set's min-hash coordinates are drawn, the
 same for all sets of the node, and the set goes on to one child for each drawn
 coordinate, named by its value.  Similar sets share children, others part ways
-after a few levels.  Nodes with few sets are compared by brute force; in larger
-ones, sets that a one-bit sketch finds close to the node's first set stay
+after a few levels.  In nodes with few sets, every set is held against all others by
+one-bit sketches, and close ones are kept for comparison; in larger
+ones, sets close to the node's first set stay
 together, and the others are split further.  The whole is repeated until pairs at the threshold
 are met with the wanted recall.  Every comparison is exact, on the full sets.
 """
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.llm.groups import sorted_groups
+from reelframe.llm.keyfilter import part_by_keys
 from reelframe.llm.stored import discard, stored
-from reelframe.llm.words import mix, shingles, text_blocks, word_bounds, word_hashes
+from reelframe.llm.words import SMALL_BLOCK, mix, shingles, text_blocks, word_bounds, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -70,7 +72,7 @@ def shingle_sets(docs: DataFrame, key: str) -> DataFrame:
     """(key, set_id, n_shingles, minhashes) of every text; texts without words have set_id null."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_blocks(batches):
+        for part, data, offsets in text_blocks(batches, size=SMALL_BLOCK):
             starts, ends, words = word_bounds(data, offsets)
             grams, bounds = shingles(word_hashes(data, starts, ends), words, SHINGLE_WORDS)
             sets = [np.unique(grams[a:b]) for a, b in zip(bounds, bounds[1:])]
@@ -87,7 +89,7 @@ def _with_shingles(rows: DataFrame) -> DataFrame:
     names = [c for c in rows.columns if c != "text"]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_blocks(batches):
+        for part, data, offsets in text_blocks(batches, size=SMALL_BLOCK):
             starts, ends, words = word_bounds(data, offsets)
             grams, bounds = shingles(word_hashes(data, starts, ends), words, SHINGLE_WORDS)
             sets = [np.unique(grams[a:b]) for a, b in zip(bounds, bounds[1:])]
@@ -130,23 +132,32 @@ def _split(nodes: DataFrame) -> DataFrame:
     return nodes.select("set_id", "node", "minhashes").mapInArrow(descend, "set_id long, node long, a long, b long")
 
 
-def _meeting_sets(sets: DataFrame, recall: float) -> DataFrame:
-    """(set_id, node) rows of the nodes in which sets meet to be compared."""
+def _meeting_sets(sets: DataFrame, recall: float) -> tuple[DataFrame, list[DataFrame]]:
+    """(id, hub) rows: sets that share a hub are close by their sketches, or hard to part, and are to be compared.
+
+    The second part are the stored tables that the rows are read from.
+    """
     roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(_runs(recall))), lambda r: F.xxhash64(r)))
-    open_nodes = sets.select("set_id", "minhashes", roots.alias("node"))
-    whole = Window.partitionBy("node")
-    first = whole.orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    differ = F.bit_count(F.col("a").bitwiseXOR(F.first("a").over(first))) + F.bit_count(F.col("b").bitwiseXOR(F.first("b").over(first)))
-    met = []
+    open_nodes = sets.dropDuplicates(["set_id"]).select("set_id", "minhashes", roots.alias("node"))
+    whole, in_order = Window.partitionBy("node"), Window.partitionBy("node").orderBy("set_id")
+    alike = lambda a, b: 1 - (F.bit_count(F.col("a").bitwiseXOR(a)) + F.bit_count(F.col("b").bitwiseXOR(b))) / 64
+    first = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.collect_list(F.struct("set_id", "a", "b")).over(in_order.rowsBetween(1 - SMALL_NODE, -1))
+    close = F.transform(F.filter(before, lambda o: alike(o.a, o.b) >= STAYS), lambda o: o.set_id)
+    small = F.col("n") <= SMALL_NODE
+    met, tables = [], []
     for left in reversed(range(ROUNDS)):
-        counted = _split(open_nodes).select("set_id", "node", F.count("*").over(whole).alias("n"), (1 - differ / 64).alias("alike")).where("n > 1")
-        nodes = stored(counted, "near-copies-nodes")
-        small = F.col("n") <= SMALL_NODE
-        met.append(nodes.where(small | (F.col("alike") >= STAYS) | F.lit(not left)).select("set_id", "node"))
+        shared = _split(open_nodes).withColumn("n", F.count("*").over(whole)).where("n > 1")
+        nodes = shared.select("set_id", "node", "n", alike(F.first("a").over(first), F.first("b").over(first)).alias("alike"), close.alias("close"))
+        nodes = stored(nodes.where(~small | (F.size("close") > 0)), "near-copies-nodes")
+        tables.append(nodes)
+        pairs = nodes.where(small).select("set_id", F.explode("close").alias("hub"))
+        met.append(pairs.select(F.col("set_id").alias("id"), "hub").unionByName(pairs.select(F.col("hub").alias("id"), "hub")).distinct())
+        met.append(nodes.where(~small & ((F.col("alike") >= STAYS) | F.lit(not left))).select(F.col("set_id").alias("id"), F.col("node").alias("hub")))
         large = nodes.where(~small & (F.col("alike") < LEAVES)).select("set_id", "node")
         if not left or large.isEmpty():
-            return reduce(DataFrame.unionByName, met)
-        open_nodes = large.join(sets.select("set_id", "minhashes"), "set_id")
+            return reduce(DataFrame.unionByName, met), tables
+        open_nodes = large.join(part_by_keys(sets, large, "set_id")[0].dropDuplicates(["set_id"]), "set_id")
 
 
 def components(links: DataFrame, name: str) -> DataFrame:
@@ -193,13 +204,17 @@ def _compare(batch: dict[str, np.ndarray], threshold: float) -> tuple[np.ndarray
         held = np.zeros((len(ids), width), np.float32)
         held[owner[a:b], column[a:b] - first] = 1
         common += held @ held.T
-    near = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
-    near &= (side[:, None] != side[None, :]) | (side[:, None] < 0)
+    near, links = np.zeros(common.shape, bool), np.zeros(len(ids))
+    slabs = [slice(first, first + 128) for first in range(0, len(ids), 128)]
+    for rows in slabs:
+        near[rows] = common[rows] >= threshold * (sizes[rows, None] + sizes - common[rows]) - 1e-6
+        near[rows] &= (side[rows, None] != side) | (side[rows, None] < 0)
     np.fill_diagonal(near, False)
-    links = near @ batch["copies"].astype(np.float64)
+    for rows in slabs:
+        links[rows] = near[rows] @ batch["copies"].astype(np.float64)
     root = ids.copy()
     while True:
-        low = np.minimum(root, np.where(near, root[None, :], np.iinfo(np.int64).max).min(1))
+        low = np.minimum(root, np.concatenate([np.where(near[rows], root, np.iinfo(np.int64).max).min(1) for rows in slabs]))
         if (low == root).all():
             return links.astype(np.int64), root
         root = low
@@ -216,14 +231,15 @@ def near_copies(docs: DataFrame, key: str, threshold: float = SIMILARITY, recall
     a text of fewer than five words is one shingle.
     """
     full = stored(shingle_sets(docs, key), "near-copies-sets")
-    sets = full.where("set_id is not null").groupBy("set_id").agg(F.count("*").alias("copies"), F.min(key).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("minhashes").alias("minhashes"))
-    met = _meeting_sets(sets.select("set_id", "minhashes"), recall)
-    groups = components(met.select(F.col("set_id").alias("id"), F.col("node").alias("hub")), "near-copies-met").select(F.col("id").alias("set_id"), F.col("root").alias("near"))
-    known = sets.drop("minhashes")
-    met_sets = stored(groups.join(known, "set_id"), "near-copies-candidates")
+    sets = full.where("set_id is not null").groupBy("set_id").agg(F.count("*").alias("copies"), F.min(key).alias("first"), F.first("n_shingles").alias("n_shingles"))
+    met, nodes = _meeting_sets(full.where("set_id is not null").select("set_id", "minhashes"), recall)
+    groups = components(met, "near-copies-met").select(F.col("id").alias("set_id"), F.col("root").alias("near"))
+    met_sets = stored(groups.join(sets, "set_id"), "near-copies-candidates")
+    discard(*nodes)
 
     blocks_of = F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).cast("int")
-    rows = _with_shingles(met_sets.withColumnRenamed("first", key).join(docs.select(key, "text"), key).drop(key))
+    firsts = met_sets.withColumnRenamed("first", key)
+    rows = _with_shingles(firsts.join(part_by_keys(docs.select(key, "text"), firsts, key)[0], key).drop(key))
     shapes = met_sets.groupBy("near").agg(blocks_of.alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -243,7 +259,7 @@ def near_copies(docs: DataFrame, key: str, threshold: float = SIMILARITY, recall
     edges = linked.select(F.col("set_id").alias("id"), F.col("root").alias("hub")).unionByName(linked.select(F.col("root").alias("id"), F.col("root").alias("hub")))
     classes = components(edges, "near-copies-classes").select(F.col("id").alias("set_id"), F.col("root"))
     counts = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-    named = known.join(classes, "set_id", "left").join(counts, "set_id", "left").select("set_id", "copies", "first", F.coalesce("root", "set_id").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
+    named = sets.join(classes, "set_id", "left").join(counts, "set_id", "left").select("set_id", "copies", "first", F.coalesce("root", "set_id").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
     lowest = named.groupBy("root").agg(F.min("first").alias("class_id"))
     by_set = named.join(lowest, "root").select("set_id", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"))
     return full.select(key, "set_id").join(by_set, "set_id", "left").select(key, F.coalesce("class_id", F.col(key)).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
@@ -261,5 +277,6 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     named = docs.where("doc_id is not null")
     classes = near_copies(named.select("doc_id", "text"), "doc_id")
-    gone = classes.where("class_id != doc_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = stored(classes.where("class_id != doc_id").select("doc_id"), "near-copies-gone")
+    doubtful, kept = part_by_keys(docs, gone, "doc_id")
+    return kept.unionByName(doubtful.join(gone, "doc_id", "left_anti").select(*docs.columns))

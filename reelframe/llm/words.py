@@ -14,6 +14,9 @@ import pyarrow as pa
 #: Bytes of text that are worked on at a time; arrays take some 60 times as much.
 BLOCK_BYTES = 1 << 20
 
+#: The same where smaller blocks take no longer.
+SMALL_BLOCK = 1 << 18
+
 #: Letters, digits and everything outside ASCII.
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -32,6 +35,14 @@ _BYTE_CODES = EXACT_BYTE_CODES[LOWER]
 _powers: list[np.ndarray] = []
 
 
+def _slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Parts of batches with about so many bytes of text each, as what follows copies the texts."""
+    for batch in batches:
+        parts = max(1, batch.column(column).nbytes // size)
+        rows = max(1, -(-len(batch) // parts))
+        yield from (batch.slice(first, rows) for first in range(0, len(batch), rows))
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES, cut_after: np.ndarray | None = None
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -40,7 +51,7 @@ def text_blocks(
     With ``cut_after``, a text of more than ``size`` bytes comes in several blocks, each
     with its row, that end behind one of these bytes.
     """
-    for batch in batches:
+    for batch in _slices(batches, column, 2 * size):
         text = batch.column(column).cast(pa.large_string()).fill_null("")
         _, ends, data = text.buffers()
         offsets = np.frombuffer(ends, np.int64)[text.offset : text.offset + len(text) + 1] if len(text) else np.zeros(1, np.int64)
@@ -87,7 +98,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each values[start:end], equal for equal ranges wherever they stand."""
     if not _powers or len(_powers[0]) <= len(values):
-        n = max(len(values) + 1, BLOCK_BYTES + 1)
+        n = max(len(values) + 1, SMALL_BLOCK + 1)
         _powers[:] = [np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, b)])) for b in (_BASE, _INVERSE)]
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers[0][: len(values)], out=total[1:])
