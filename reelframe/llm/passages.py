@@ -2,11 +2,12 @@
 
 Of all word positions only minimisers are kept: those whose next words hash
 lowest among their neighbours.  They depend on the words alone, so two copies
-of a passage keep the same ones.  The suffixes that begin there are grouped by
-their first words; equal ones from different documents are a match.  Any shared
-passage holds a match near its beginning.  So the suffixes of all words shortly
-before a match are then grouped in the same way, by as many words as a passage
-has at least: equal ones are shared passages, and overlapping ones are joined.
+of a passage keep the same ones.  The suffixes that begin there are sorted, by a hash of
+their first words, and compared with their neighbours: equal ones from different
+documents are a match.  Any shared passage holds a match near its beginning.  So
+matches are extended to the left, by the suffixes of all words shortly before
+one, which are sorted and compared in the same way by as many words as a passage
+has at least.  Overlapping ones are joined, which extends them to the right.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reelframe.llm.stored import stored
-from reelframe.llm.words import range_hashes, shingles, text_blocks, word_bounds, word_hashes
+from reelframe.llm.keyfilter import part_by_keys
+from reelframe.llm.stored import discard, stored
+from reelframe.llm.words import SMALL_BLOCK, range_hashes, shingles, text_blocks, word_bounds, word_hashes
 
 #: Words that a passage has at least.
 PASSAGE_WORDS = 50
@@ -29,11 +30,9 @@ PASSAGE_WORDS = 50
 DECIDING_WORDS = 8
 NEIGHBOURS = 16
 
-#: First words by which these suffixes are grouped; a passage holds them after any first minimiser.
+#: First words by which these suffixes are compared; a passage holds them after any first minimiser.
 ORDER_WORDS = PASSAGE_WORDS - NEIGHBOURS - 2
 
-#: A suffix that makes up a larger share of all than one in this many is matched by broadcast; so few can.
-FREQUENT = 1000
 
 def _minimisers(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Kept positions, in order, of texts whose word hashes lie end to end."""
@@ -58,7 +57,7 @@ def suffix_marks(docs: DataFrame, key: str) -> DataFrame:
     """(key, word, order_key) of every kept suffix: the word it begins at and the hash of its first words."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_blocks(batches):
+        for part, data, offsets in text_blocks(batches, size=SMALL_BLOCK):
             starts, ends, words = word_bounds(data, offsets)
             hashes = word_hashes(data, starts, ends)
             at = _minimisers(hashes, words)
@@ -76,7 +75,7 @@ def passage_marks(matched: DataFrame, key: str) -> DataFrame:
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_blocks(batches):
+        for part, data, offsets in text_blocks(batches, size=SMALL_BLOCK):
             starts, ends, words = word_bounds(data, offsets)
             hits = part.column("hits")
             first = np.repeat(words[:-1], hits.value_lengths().to_numpy())
@@ -94,19 +93,54 @@ def passage_marks(matched: DataFrame, key: str) -> DataFrame:
     return matched.select(key, "text", "hits").mapInArrow(mark, f"`{key}` {dict(matched.dtypes)[key]}, word int, order_key long")
 
 
+def _shared_runs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by order key and document: whether neighbours of another document have the same key, and the first of these documents."""
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    lengths = np.diff(np.append(starts, len(keys)))
+    first = docs[starts]
+    return np.repeat(first != docs[starts + lengths - 1], lengths), np.repeat(first, lengths)
+
+
 def _in_several(marks: DataFrame, key: str) -> DataFrame:
-    """Marks of the suffixes that several documents have, with the ``first`` document of each.
+    """Marks (key, word) of the suffixes that several documents have, with the ``first`` document of each.
 
-    At most FREQUENT suffixes can be frequent.  They are broadcast, so that the
-    marks of a very common passage stay where they are; the others are joined.
+    The suffixes are sorted into ranges, in which equal ones are neighbours.  A very
+    common one takes up several ranges.  So the outer runs of a range are put
+    off until all ranges are known: at most two order keys a range.
     """
-    shared = marks.groupBy("order_key").agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("n")).where("first != last")
-    repeated = stored(shared.select("order_key", "first", "n"), "passage-repeats")
-    frequent = F.col("n") > marks.count() / FREQUENT
-    common = F.broadcast(repeated.where(frequent).select("order_key", F.col("first").alias("common")))
-    told = marks.join(common, "order_key", "left")
-    rare = told.where("common is null").drop("common").join(repeated.where(~frequent).select("order_key", "first"), "order_key")
-    return told.where("common is not null").withColumnRenamed("common", "first").unionByName(rare)
+    kind = dict(marks.dtypes)[key]
+    in_order = marks.select(key, "word", "order_key").repartitionByRange("order_key", key).sortWithinPartitions("order_key", key)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, outer = [], True
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys = batch.column("order_key").to_numpy()
+            if held and held[0].column("order_key")[0].as_py() == keys[-1]:
+                held.append(batch)
+                continue
+            last = int(np.searchsorted(keys, keys[-1]))
+            if held or last:
+                yield from matched([*held, batch.slice(0, last)], outer, False)
+                outer = False
+            held = [batch.slice(last)]
+        if held:
+            yield from matched(held, True, True)
+
+    def matched(parts: list[pa.RecordBatch], first_open: bool, last_open: bool) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        keys, docs = rows.column("order_key").to_numpy(), rows.column(key).to_numpy()
+        shared, first = _shared_runs(keys, docs)
+        edge = (first_open & (keys == keys[0])) | (last_open & (keys == keys[-1]))
+        kept = np.flatnonzero(shared | edge)
+        found = rows.take(pa.array(kept)).append_column("first", pa.array(first[kept]).cast(rows.schema.field(key).type)).append_column("edge", pa.array(edge[kept]))
+        yield from found.to_batches()
+
+    found = stored(in_order.mapInArrow(compare, f"`{key}` {kind}, word int, order_key long, first {kind}, edge boolean"), "passage-matches")
+    edges = found.where("edge").groupBy("order_key").agg(F.min(key).alias("first"), F.max(key).alias("last")).where("first != last").drop("last")
+    outer = found.where("edge").drop("first").join(F.broadcast(edges), "order_key")
+    return found.where("not edge").select(key, "word", "first").unionByName(outer.select(key, "word", "first"))
 
 
 def shared_passages(docs: DataFrame, key: str) -> DataFrame:
@@ -116,9 +150,15 @@ def shared_passages(docs: DataFrame, key: str) -> DataFrame:
     that a document with a smaller key has the passage too.  Keys must be
     unique and not null; null and short texts share nothing.
     """
-    hits = _in_several(stored(suffix_marks(docs, key), "passage-marks"), key).groupBy(key).agg(F.collect_list("word").alias("hits"))
-    marks = stored(passage_marks(docs.select(key, "text").join(hits, key), key), "passage-starts")
-    found = _in_several(marks, key).select(key, "word", (F.col("first") < F.col(key)).alias("later"))
+    sparse = stored(suffix_marks(docs, key), "passage-marks")
+    hits = _in_several(sparse, key).groupBy(key).agg(F.collect_list("word").alias("hits"))
+    discard(sparse)
+    hits = stored(hits, "passage-hits")
+    marks = stored(passage_marks(part_by_keys(docs.select(key, "text"), hits, key)[0].join(hits, key), key), "passage-starts")
+    discard(hits)
+    matches = _in_several(marks, key)
+    discard(marks)
+    found = matches.select(key, "word", (F.col("first") < F.col(key)).alias("later"))
     in_order = Window.partitionBy(key, "later").orderBy("word")
     begins = F.coalesce(F.col("word") - F.lag("word").over(in_order) > PASSAGE_WORDS, F.lit(True))
     joined = found.withColumn("begins", begins).withColumn("passage", F.count_if("begins").over(in_order))
@@ -126,26 +166,30 @@ def shared_passages(docs: DataFrame, key: str) -> DataFrame:
 
 
 def cut_words(docs: DataFrame, spans: DataFrame, key: str) -> DataFrame:
-    """Documents without the words of their (key, first_word, end_word) spans; ``_touched`` marks those that had any."""
-    cuts = spans.groupBy(key).agg(F.collect_list(F.struct("first_word", "end_word")).alias("_cuts"))
-    rows = docs.join(cuts, key, "left")
+    """Documents without the words of their (key, first_word, end_word) spans; documents that were nothing else go."""
     names = docs.columns
+    free = max(names, key=len) + "_cuts"
+    cuts = spans.groupBy(key).agg(F.collect_list(F.struct("first_word", "end_word")).alias(free))
+    touched, whole = part_by_keys(docs, spans, key)
+    rows = touched.join(cuts, key)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_blocks(batches):
+        for part, data, offsets in text_blocks(batches, size=SMALL_BLOCK):
             starts, ends, words = word_bounds(data, offsets)
             texts = part.column("text").to_pylist()
             raw = data.tobytes()
-            for i, cuts in enumerate(part.column("_cuts").to_pylist()):
+            for i, cuts in enumerate(part.column(free).to_pylist()):
                 if cuts:
                     kept, at = [], offsets[i]
                     for a, b in sorted((c["first_word"], min(c["end_word"], words[i + 1] - words[i])) for c in cuts if c["first_word"] < words[i + 1] - words[i]):
                         kept.append(raw[at : max(at, starts[words[i] + a])])
                         at = max(at, ends[words[i] + b - 1])
                     texts[i] = (b"".join(kept) + raw[at : offsets[i + 1]]).decode()
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else part.column(n) for n in names] + [part.column("_cuts").is_valid()], names=[*names, "_touched"])
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else part.column(n) for n in names], names=names)
 
-    return rows.select(*names, "_cuts").mapInArrow(cut, T.StructType([*docs.schema.fields, T.StructField("_touched", T.BooleanType())]))
+    left = rows.select(*names, free).mapInArrow(cut, docs.schema)
+    blank = F.trim(F.regexp_replace("text", r"[\s\p{Punct}]+", "")) == ""
+    return left.where(~blank).unionByName(whole).unionByName(touched.join(cuts, key, "left_anti").select(*names))
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,9 +213,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     """
     named = docs.where("doc_id is not null")
     spans = stored(shared_passages(named.select("doc_id", "text"), "doc_id").where("later"), "passage-spans")
-    cut = cut_words(named, spans, "doc_id")
-    blank = F.trim(F.regexp_replace("text", r"[\s\p{Punct}]+", "")) == ""
-    left = cut.where(~F.col("_touched") | ~blank).select(*docs.columns)
+    left = cut_words(named, spans, "doc_id")
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.char_length("text").cast(dict(docs.dtypes)["n_chars"]))
     return left.unionByName(docs.where("doc_id is null"))

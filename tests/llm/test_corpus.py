@@ -5,6 +5,7 @@ All texts, the offensive ones too, are made up for these tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
@@ -37,16 +38,31 @@ def test_near_copies_and_odd_texts(docs):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, *range(3, 9)}
 
 
-@pytest.mark.parametrize("frequent", [1000, 1])
-def test_shared_passages_stay_once(docs, monkeypatch, frequent):
-    monkeypatch.setattr(passages, "FREQUENT", frequent)
+def test_shared_passages_stay_once(docs):
     spans = {r.doc_id: (r.first_word, r.end_word, r.later) for r in passages.shared_passages(docs.where("doc_id > 2"), "doc_id").collect()}
     assert spans == {3: (90, 150, False), 4: (0, 60, True)}
     left = {r.doc_id: r.text for r in passages.remove_repeated(docs.where("doc_id > 2")).collect()}
     assert left[4].split() == prose(4, 80).split() and left[3] == docs.where("doc_id = 3").first().text and len(left) == 6
 
 
-def test_short_passages_in_several_documents(spark):
+def test_clashing_column_names_survive_cutting(docs):
+    odd = docs.where("doc_id > 2").selectExpr("*", "'x' as _cuts", "7 as first_word", "doc_id as n_chars_cuts")
+    left = {r.doc_id: r for r in passages.remove_repeated(odd).collect()}
+    assert left[4].text.split() == prose(4, 80).split() and (left[4]._cuts, left[4].first_word, left[4].n_chars_cuts) == ("x", 7, 4)
+
+
+@pytest.mark.parametrize("ranges", [1, 8, 150])
+def test_short_passages_in_several_documents(spark, ranges):
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        check_short_passages(spark)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def check_short_passages(spark):
     r = random.Random(11)
     texts = []
     for i in range(60):
@@ -84,8 +100,9 @@ def test_tokens_equal_the_library(spark, tmp_path):
     texts = ["", None, "it's we'll 's x", "a<|endoftext|>b", " " * 300 + "x", "ab" * 900] + ["".join(r.choice("abcé ß'stre\n\t12½日😀-_lv") for _ in range(40)) for _ in range(300)]
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
     vocabulary = bpe.read_vocabulary()
-    for row in bpe.decode_tokens(bpe.encode_texts(rows, vocabulary), vocabulary).collect():
+    for row in bpe.decode_tokens(bpe.encode_texts(rows, vocabulary, digest="sha"), vocabulary).collect():
         text = row.text or ""
+        assert row.sha == hashlib.sha256(text.encode()).hexdigest()
         assert np.frombuffer(row.token_ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids and row.decoded == text
 
 
