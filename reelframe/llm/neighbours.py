@@ -2,9 +2,10 @@
 
 Every vector is projected on a number of random lines, and each line's values
 are kept in order.  A query opens a window around its own value on every line;
-vectors that lie in many of its windows are near it.  While too few do, all
-windows are widened (virtual rehashing: nothing is hashed again).  Vectors over
-the collision threshold are then compared exactly, in double precision.
+vectors that lie in many of its windows are near it.  Vectors over the collision threshold are compared exactly, in
+double precision.  All windows are widened (virtual rehashing: nothing is hashed again)
+until they are so wide that any vector nearer than the best ones found would
+have been among the compared ones.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ THRESHOLD = 0.7
 WIDTH = 0.5
 WIDEN = 1.15
 
-#: Windows are wide enough once this share of the vectors is over the threshold.
-VERIFIED_SHARE = 0.14
+#: Windows are wide enough at this multiple of the distance to the last vector wanted: one as near
+#: as that lies in 77% of them on average, so that it hardly ever stays below the threshold.
+SAFE_WIDTH = 1.2
 
 #: Vectors and queries that are compared in one group.
 SHARD_VECTORS = 16_384
@@ -48,10 +50,11 @@ class CollisionIndex:
         self.order = np.argsort(places, axis=1).astype(np.int32)
         self.places = np.take_along_axis(places, self.order, 1)
 
-    def near(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Positions of the vectors over the collision threshold, at least ``wanted`` or all."""
+    def near(self, query: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and cosines of the compared vectors, with the ``wanted`` nearest among them."""
         centre = query @ self.lines
         met = np.zeros(len(self.vectors), np.int64)
+        score = np.full(len(self.vectors), -np.inf)
         middle = np.array([np.searchsorted(p, c) for p, c in zip(self.places, centre)])
         low, high, width = middle, middle, WIDTH
         while True:
@@ -60,9 +63,15 @@ class CollisionIndex:
             new = [o[a:b] for o, a, b in zip(self.order, down, low)] + [o[a:b] for o, a, b in zip(self.order, high, up)]
             met += np.bincount(np.concatenate(new), minlength=len(met))
             low, high = down, up
-            found = np.flatnonzero(met >= THRESHOLD * LINES)
-            if len(found) >= min(wanted, len(met)):
-                return found
+            over = np.flatnonzero((met >= THRESHOLD * LINES) & np.isneginf(score))
+            score[over] = (self.vectors[over] * query).sum(1)
+            found = np.flatnonzero(score > -np.inf)
+            if len(found) == len(met):
+                return found, score
+            if len(found) >= wanted:
+                last = np.partition(score[found], -wanted)[-wanted]
+                if width >= SAFE_WIDTH * np.sqrt(max(0.0, 2 - 2 * last)):
+                    return found, score[found]
             width *= WIDEN
 
 
@@ -95,9 +104,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             index, ids = CollisionIndex(_unit(given[~asked])), group["vec_id"][~asked]
             out = []
             for query_id, query in zip(group["vec_id"][asked], _unit(given[asked])):
-                found = index.near(query, k + 1 + int(VERIFIED_SHARE * len(ids)))
-                found = found[ids[found] != query_id]
-                score = (index.vectors[found] * query).sum(1)
+                found, score = index.near(query, k + 1)
+                found, score = found[ids[found] != query_id], score[ids[found] != query_id]
                 best = np.lexsort((ids[found], -score))[:k]
                 out.append((np.full(len(best), query_id), ids[found][best], score[best]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query_id", "vec_id", "score"])
