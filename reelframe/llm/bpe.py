@@ -11,6 +11,7 @@ table of the vocabulary.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelframe.llm.words import EXACT_BYTE_CODES, range_hashes, text_blocks
+from reelframe.llm.words import EXACT_BYTE_CODES, SMALL_BLOCK, range_hashes, text_blocks
 
 #: How byte-level vocabularies split a text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -46,10 +47,10 @@ SPACE, OTHER_SPACE, LETTER, NUMBER, OTHER = range(5)
 def _character_kinds() -> np.ndarray:
     """The kind of every code point, as WORD_PATTERN tells them apart."""
     kinds = np.full(0x110000, OTHER, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    every = np.concatenate([np.arange(0xD800), np.arange(0xE000, 0x110000)]).astype("<u4").tobytes().decode("utf-32-le")
     for kind, name in ((OTHER_SPACE, "White_Space"), (LETTER, "L"), (NUMBER, "N")):
         for run in regex.finditer(rf"\p{{{name}}}+", every):
-            kinds[[ord(c) for c in run.group()]] = kind
+            kinds[np.frombuffer(run.group().encode("utf-32-le"), "<u4")] = kind
     kinds[ord(" ")] = SPACE
     return kinds
 
@@ -214,6 +215,12 @@ class Vocabulary:
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])]
 
 
+    def digest(self, packed: pa.BinaryScalar) -> str:
+        """SHA-256 of the text that packed ids decode to."""
+        ids = np.frombuffer(packed.as_buffer(), "<u4")
+        return hashlib.sha256(self.decode(ids, np.array([0, len(ids)]))[0].encode()).hexdigest()
+
+
 @lru_cache(maxsize=2)
 def _vocabulary(file_text: str) -> Vocabulary:
     return Vocabulary(file_text)
@@ -225,27 +232,30 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-def encode_texts(df: DataFrame, vocabulary: str, column: str = "text", into: str = "token_ids") -> DataFrame:
+def encode_texts(df: DataFrame, vocabulary: str, column: str = "text", into: str = "token_ids", digest: str | None = None) -> DataFrame:
     """Every row with its whole text's token ids, packed as little-endian unsigned 32-bit integers.
 
-    A null text counts as empty and has no ids.  A column already named as the
-    result is replaced; all others are kept.
+    A null text counts as empty and has no ids.  ``digest`` names a further column for
+    the SHA-256 of the text that the ids decode to.  Columns already named as the
+    results are replaced; all others are kept.
     """
-    kept = df.drop(into)
+    added = [into] + ([digest] if digest else [])
+    kept = df.drop(*added)
     file = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = _vocabulary(file.value)
-        for rows, data, offsets in text_blocks(batches, column):
+        for rows, data, offsets in text_blocks(batches, column, SMALL_BLOCK):
             raw = data.tobytes()
             if vocab.specials and vocab.specials.search(raw.decode()):
                 packed = pa.array([vocab.encode(raw[a:b].decode()) for a, b in zip(offsets, offsets[1:])], pa.binary())
             else:
                 ids, bounds = vocab.encode_block(data, offsets)
                 packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays([*rows.columns, packed], names=[*rows.schema.names, into])
+            digests = [pa.array([vocab.digest(ids) for ids in packed], pa.string())] if digest else []
+            yield pa.RecordBatch.from_arrays([*rows.columns, packed, *digests], names=[*rows.schema.names, *added])
 
-    return kept.mapInArrow(encode, T.StructType([*kept.schema.fields, T.StructField(into, T.BinaryType())]))
+    return kept.mapInArrow(encode, T.StructType([*kept.schema.fields, *map(T.StructField, added, [T.BinaryType(), T.StringType()])]))
 
 
 def decode_tokens(df: DataFrame, vocabulary: str, column: str = "token_ids", into: str = "decoded") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.llm.stored import stored
-from reelframe.llm.words import LOWER, text_blocks
+from reelframe.llm.words import LOWER, SMALL_BLOCK, text_blocks
 
 UNKNOWN = "und"
 
@@ -65,7 +65,7 @@ def fit_letters(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for part, data, offsets in text_blocks(batches):
+        for part, data, offsets in text_blocks(batches, size=SMALL_BLOCK):
             found = _trigrams(data, offsets)
             for lang, a, b in zip(part.column("lang").to_pylist(), offsets, offsets[1:]):
                 totals[lang] = totals.get(lang, 0) + np.bincount(found[a:b], minlength=BUCKETS + 1)[:BUCKETS]
@@ -105,7 +105,7 @@ def text_evidence(df: DataFrame, model: dict[str, np.ndarray], column: str = "te
     names = [c for c in kept.columns if c != column]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_blocks(batches, column, 1 << 20):
+        for part, data, offsets in text_blocks(batches, column, SMALL_BLOCK):
             sums = letter_scores(data, offsets, table.value)
             letters = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * len(model), pa.int32()), pa.array(sums.ravel()))
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), letters], names=[*names, "letters"])

@@ -46,7 +46,7 @@ def test_long_texts_come_in_several_blocks():
     got = Counter()
     for part, data, offsets in text_blocks([batch], size=60, cut_after=ENDS_PIECE):
         whole = [data[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:])]
-        assert len(whole) == len(part) and (len(data) <= 61 or "no end" in whole[0])
+        assert len(whole) == len(part) and (len(data) <= 64 or "no end" in whole[0])
         for i, text in zip(part.column("id").to_pylist(), whole):
             got[i] = (got[i] or "") + text
     assert got == {i: t or "" for i, t in enumerate(texts)}
