@@ -7,7 +7,6 @@ kept.  All but the last return the columns of the documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelframe.llm import bpe, decontaminate, language, near_copies, passages
 from reelframe.llm.stored import stored
@@ -35,10 +34,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every text, packed as little-endian unsigned 32-bit integers, and the digest of what they decode to."""
-    vocabulary = bpe.read_vocabulary()
-    encoded = bpe.encode_texts(docs, vocabulary).drop("text")
-    decoded = bpe.decode_tokens(encoded, vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2(F.col("decoded").cast("binary"), 256)).drop("decoded")
+    return bpe.encode_texts(docs, bpe.read_vocabulary(), digest="decoded_sha256").drop("text")
 
 
 STAGES = [
