@@ -31,7 +31,7 @@ from reelframe.llm.words import EXACT_BYTE_CODES, SMALL_BLOCK, range_hashes, tex
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
 #: Entries a worker remembers of words and of pairs before it starts anew.
-REMEMBERED = 150_000
+REMEMBERED = 50_000
 
 
 def _byte_letters() -> dict[str, int]:
