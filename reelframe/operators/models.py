@@ -135,7 +135,10 @@ REVENUE_INPUTS = ["log_budget", "log_popularity", "log_votes", "runtime_f", "rat
 
 def revenue_model(catalogue: DataFrame) -> DataFrame:
     """Log-log linear regression of revenue on budget, popularity, votes,
-    runtime, rating and genres; predictions for held-out films."""
+    runtime, rating and genres; predictions for held-out films.
+
+    Without films to learn from there are no predictions.
+    """
     films = catalogue.filter(
         (F.col("budget_musd") > 0)
         & (F.col("revenue_musd") > 0)
@@ -146,6 +149,8 @@ def revenue_model(catalogue: DataFrame) -> DataFrame:
     data = _features(films).withColumn("label", F.log10("revenue_musd"))
     genres = films.select("id", split_names("genres").alias("genre_names"))
     data = data.join(genres, "id")
+    if data.filter(~_is_test()).isEmpty():
+        return catalogue.sparkSession.createDataFrame([], "id bigint, actual_revenue_musd double, predicted_revenue_musd double")
     pipe = Pipeline(
         stages=[
             CountVectorizer(inputCol="genre_names", outputCol="genre_f", binary=True, vocabSize=64),
@@ -167,9 +172,14 @@ HIT_INPUTS = ["log_popularity", "log_votes"]
 
 def hit_classifier(catalogue: DataFrame) -> DataFrame:
     """Logistic regression of revenue >= budget on audience interest (popularity
-    and votes); probabilities for held-out films."""
+    and votes); probabilities for held-out films.
+
+    Without films to learn from there are no predictions.
+    """
     films = catalogue.filter((F.col("budget_musd") > 0) & F.col("revenue_musd").isNotNull())
     data = _features(films).withColumn("label", (F.col("revenue_musd") >= F.col("budget_musd")).cast("double"))
+    if data.filter(~_is_test()).isEmpty():
+        return catalogue.sparkSession.createDataFrame([], "id bigint, hit boolean, probability double")
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=HIT_INPUTS, outputCol="features"),

@@ -41,3 +41,11 @@ def test_hit_classifier_ranks_hits_higher(spark, sf001):
     pos, neg = out[out["hit"]]["probability"].to_numpy(), out[~out["hit"]]["probability"].to_numpy()
     auc = np.mean([(p > n) + 0.5 * (p == n) for p in pos for n in neg])
     assert auc >= 0.6
+
+
+def test_empty_catalogue_gives_no_predictions(spark, sf001):
+    from reelframe.operators import models
+    from reelframe.sources import tables
+
+    none = tables.catalogue(spark, sf001).where("false")
+    assert models.revenue_model(none).collect() == models.hit_classifier(none).collect() == []
