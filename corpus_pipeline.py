@@ -6,6 +6,9 @@ kept.  All but the last return the columns of the documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.llm import bpe, decontaminate, language, near_copies, passages
@@ -46,9 +49,26 @@ STAGES = [
 ]
 
 
+#: Text that travels to a Python worker at once.  The usual limit is by rows, and 10,000 texts take tens of megabytes on both sides.
+BATCH_BYTES = "4m"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send texts to Python workers in small batches; the session's own setting is put back afterwards."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """All stages over the documents table; each stage's result is stored before the next one reads it."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, base_dir), "corpus")
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, base_dir), "corpus")
     return docs
