@@ -15,7 +15,6 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelframe.llm.held import held
 from reelframe.llm.words import EXACT_BYTE_CODES, SMALL_BLOCK, range_hashes, text_blocks
 
 #: How byte-level vocabularies split a text into words before merging.
@@ -97,8 +97,9 @@ class Vocabulary:
         spell = lambda token: bytes(letters[c] for c in token).decode("latin-1")
         self.ids = {spell(token): i for token, i in spec["model"]["vocab"].items()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.ranks = {(spell(a), spell(b)): rank for rank, (a, b) in enumerate(pairs)}
-        self.made = {a + b: (rank, (a, b)) for (a, b), rank in self.ranks.items()}
+        once = {token: token for token in self.ids}
+        self.ranks = {(once[spell(a)], once[spell(b)]): rank for rank, (a, b) in enumerate(pairs)}
+        self.made = {once["".join(pair)]: (rank, pair) for pair, rank in self.ranks.items()}
         self.packed = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.words = regex.compile(WORD_PATTERN)
@@ -221,9 +222,8 @@ class Vocabulary:
         return hashlib.sha256(self.decode(ids, np.array([0, len(ids)]))[0].encode()).hexdigest()
 
 
-@lru_cache(maxsize=2)
 def _vocabulary(file_text: str) -> Vocabulary:
-    return Vocabulary(file_text)
+    return held(("vocabulary", hashlib.sha256(file_text.encode()).digest()), lambda: Vocabulary(file_text))
 
 
 def read_vocabulary(path: str | None = None) -> str:

@@ -12,13 +12,16 @@ or has no letters, gets the language ``und``.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from reelframe.llm.held import held
 from reelframe.llm.stored import stored
 from reelframe.llm.words import LOWER, SMALL_BLOCK, text_blocks
 
@@ -98,20 +101,25 @@ def letter_scores(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> n
     return sums
 
 
-def text_evidence(df: DataFrame, model: dict[str, np.ndarray], column: str = "text") -> DataFrame:
-    """Rows with ``letters``: for each language of the model, in order, the text's log-likelihood up to FULL_LENGTH trigrams."""
+def text_evidence(df: DataFrame, model: dict[str, np.ndarray], column: str = "text", keep: bool = False) -> DataFrame:
+    """Rows with ``letters``: for each language of the model, in order, the text's log-likelihood up to FULL_LENGTH trigrams.
+
+    The text itself stays only if ``keep`` is set.
+    """
     kept = df.drop("letters")
     table = df.sparkSession.sparkContext.broadcast(letter_table(model))
-    names = [c for c in kept.columns if c != column]
+    names = [c for c in kept.columns if keep or c != column]
+
+    fitted = uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters_of = held(("letters", fitted), lambda: table.value)
         for part, data, offsets in text_blocks(batches, column, SMALL_BLOCK):
-            sums = letter_scores(data, offsets, table.value)
+            sums = letter_scores(data, offsets, letters_of)
             letters = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * len(model), pa.int32()), pa.array(sums.ravel()))
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), letters], names=[*names, "letters"])
 
-    fields = ", ".join([f"`{c}` {t}" for c, t in kept.drop(column).dtypes] + ["letters array<double>"])
-    return kept.mapInArrow(score, fields)
+    return kept.mapInArrow(score, T.StructType([*(kept.schema[c] for c in names), T.StructField("letters", T.ArrayType(T.DoubleType()))]))
 
 
 def _best(scores: list[Column], names: list[str]) -> Column:
@@ -192,6 +200,7 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     document's source serves as its host.
     """
     model = fit_letters(docs)
-    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("host"), "text")
-    found = identify(text_evidence(rows, model), model, levels=("host",))
-    return found.where(F.col("lang_found") != UNKNOWN).select("row.*")
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.struct(*others).alias("row"), F.col("source").alias("host"), "text")
+    found = identify(text_evidence(rows, model, keep=True), model, levels=("host",))
+    return found.where(F.col("lang_found") != UNKNOWN).select("row.*", "text").select(*docs.columns)
