@@ -14,12 +14,15 @@ from reelframe.operators import (
     as_of,
     charts,
     cleaning,
+    cube,
+    drift,
     enrich,
     fetch_planning,
     genres,
     graph,
     ingest,
     models,
+    name_matches,
     paths,
     people,
     profiling,
@@ -521,3 +524,18 @@ def costar_path(spark: SparkSession, base_dir: str, pairs: DataFrame | None = No
 def response_catalogue_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every logged response, the catalogue row of its film that was in force when it came in."""
     return as_of.response_catalogue_version(_resp(spark, base_dir), tables.read_table(spark, base_dir, "catalogue_versions"))
+
+
+def person_merge_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Different person ids with nearly the same name, and how many films credit both."""
+    return name_matches.person_merge_candidates(_raw(spark, base_dir))
+
+
+def catalogue_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films, revenue and distinct people by genre, country and decade, with all subtotals."""
+    return cube.catalogue_cube(_cat(spark, base_dir))
+
+
+def version_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each figure's distribution moved between successive published versions."""
+    return drift.version_drift(tables.read_table(spark, base_dir, "catalogue_versions"))
