@@ -37,6 +37,7 @@ from reelframe.operators import (
 )
 from reelframe.plans import jobs
 from reelframe.streaming import jobs as streams
+from reelframe.streaming import unanswered
 from reelframe.session import work_dir
 from reelframe.sources import tables
 
@@ -400,6 +401,13 @@ def stream_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     return streams.stream_catalogue(spark, base_dir, work_dir(spark, "stream-catalogue"), start=_cat(spark, base_dir))
 
 
+def stream_unanswered_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests without a response within a minute, after both logs have streamed through."""
+    path = work_dir(spark, "unanswered-requests")
+    unanswered.follow_requests(spark, base_dir, path)
+    return unanswered.open_alerts(spark, path)
+
+
 # ---------------------------------------------------- planning of fetches
 
 
