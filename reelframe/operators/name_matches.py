@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelframe.operators.people import credit_entries, people_directory
+from reelframe.session import checkpoint_root
 
 MAX_DISTANCE = 2
 
@@ -48,6 +49,8 @@ def _part(name: Column, length: Column, k: int, shift: Column | int = 0) -> Colu
 
 def close_names(names: DataFrame) -> DataFrame:
     """All (name_a, name_b, distance) of different names, name_a < name_b, at most two edits apart, from distinct ``name`` rows."""
+    # Names are few bytes and many keys, so their number of tasks is set here and not by their size.
+    names = names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     size = F.char_length("name")
     name = F.col("name")
     short = names.where(size <= SHORT + MAX_DISTANCE).select("name", F.explode(_deletion_keys(name)).alias("key"))
@@ -55,16 +58,19 @@ def close_names(names: DataFrame) -> DataFrame:
     own = long.select("name", F.explode(F.array(*(_part(name, size, k) for k in range(3)))).alias("key"))
     moves = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
     sought = long.select("name", F.explode(F.array_distinct(F.array(*(_part(name, size + d, k, s) for d in moves for k in range(3) for s in moves)))).alias("key"))
-    met = _meet(short, short).union(_meet(own, sought))
-    pairs = met.select(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b")).distinct()
-    return pairs.withColumn("distance", F.levenshtein("name_a", "name_b", MAX_DISTANCE)).where("distance >= 0")
+    met = _meet(short, short, F.col("a") < F.col("b")).union(_meet(own, sought, F.col("a") != F.col("b")))
+    return met.select(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"), "distance").distinct()
 
 
-def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Different names with a key in common; far too different lengths are left out before anything is compared."""
+def _meet(left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
+    """(a, b, distance) of close names with a key in common; far too different lengths are left out before anything is compared.
+
+    A name has over a hundred keys, which Spark's size estimates leave out.  So the
+    join is told to sort both sides: it would send all keys to every task through the driver.
+    """
     a, b = (side.select(F.xxhash64("key").alias("key"), F.col("name").alias(x)) for side, x in ((left, "a"), (right, "b")))
-    pairs = a.join(b, "key")
-    return pairs.where((F.col("a") != F.col("b")) & (F.abs(F.char_length("a") - F.char_length("b")) <= MAX_DISTANCE)).select("a", "b")
+    pairs = a.join(b.hint("merge"), "key").where(wanted & (F.abs(F.char_length("a") - F.char_length("b")) <= MAX_DISTANCE))
+    return pairs.select("a", "b", F.levenshtein("a", "b", MAX_DISTANCE).alias("distance")).where("distance >= 0")
 
 
 def person_merge_candidates(raw: DataFrame) -> DataFrame:
@@ -73,7 +79,8 @@ def person_merge_candidates(raw: DataFrame) -> DataFrame:
     Many shared films speak for two people.  Names that differ only in case,
     spacing or composed accents have distance 0.  People without a name take no part.
     """
-    people = people_directory(raw).select("person_id", comparable("name").alias("name")).where("name != ''")
+    checkpoint_root(raw.sparkSession)
+    people = people_directory(raw).select("person_id", comparable("name").alias("name")).where("name != ''").checkpoint()
     names = people.select("name").distinct()
     close = close_names(names)
     either_way = close.union(close.select("name_b", "name_a", "distance")).union(names.select("name", "name", F.lit(0)))

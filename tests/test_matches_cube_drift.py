@@ -38,6 +38,11 @@ def test_close_names_equal_brute_force(spark):
     assert found == {(a, b): d for i, a in enumerate(order) for b in order[i + 1 :] if abs(len(a) - len(b)) <= 2 and (d := edits(a, b)) <= 2}
 
 
+def test_name_keys_are_not_broadcast(spark):
+    close = name_matches.close_names(spark.createDataFrame([("ana lima",), ("ana lina",)], "name string"))
+    assert "Broadcast" not in close._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merge_candidates_on_odd_credits(spark):
     cast = lambda *people: [(i, n, None) for i, n in people]
     films = [
