@@ -114,3 +114,8 @@ def test_pagerank_matches_power_iteration(spark, sf001):
         assert got[p][1] == len(nbrs[p])
         assert abs(got[p][0] - r[idx[p]]) / r[idx[p]] < 1e-3
     assert abs(sum(v[0] for v in got.values()) - 1.0) < 1e-6
+
+
+def test_only_repeated_pairs_are_kept_for_pagerank(spark):
+    casts = spark.createDataFrame([(0, [1, 2, 3]), (1, [1, 2, 4]), (2, [1, 2])], "hub long, members array<long>")
+    assert {tuple(r) for r in graph.repeated_pairs(casts).collect()} == {(1, 2, 2), (2, 1, 2)}
