@@ -135,6 +135,7 @@ def _split(nodes: DataFrame) -> DataFrame:
 def _meeting_sets(sets: DataFrame, recall: float) -> tuple[DataFrame, list[DataFrame]]:
     """(id, hub) rows: sets that share a hub are close by their sketches, or hard to part, and are to be compared.
 
+    A hub is a set itself, such as the first one of a node.  Sets that meet in many nodes mostly have the same first one there.
     The second part are the stored tables that the rows are read from.
     """
     roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(_runs(recall))), lambda r: F.xxhash64(r)))
@@ -143,17 +144,20 @@ def _meeting_sets(sets: DataFrame, recall: float) -> tuple[DataFrame, list[DataF
     alike = lambda a, b: 1 - (F.bit_count(F.col("a").bitwiseXOR(a)) + F.bit_count(F.col("b").bitwiseXOR(b))) / 64
     first = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.collect_list(F.struct("set_id", "a", "b")).over(in_order.rowsBetween(1 - SMALL_NODE, -1))
-    close = F.transform(F.filter(before, lambda o: alike(o.a, o.b) >= STAYS), lambda o: o.set_id)
+    close = F.filter(before, lambda o: alike(o.a, o.b) >= STAYS)
+    # A set that is close to a later one of these is linked through that one.
+    onward = lambda o, i: F.exists(F.slice("close", i + 2, F.lit(SMALL_NODE)), lambda p: 1 - (F.bit_count(p.a.bitwiseXOR(o.a)) + F.bit_count(p.b.bitwiseXOR(o.b))) / 64 >= STAYS)
     small = F.col("n") <= SMALL_NODE
     met, tables = [], []
     for left in reversed(range(ROUNDS)):
         shared = _split(open_nodes).withColumn("n", F.count("*").over(whole)).where("n > 1")
-        nodes = shared.select("set_id", "node", "n", alike(F.first("a").over(first), F.first("b").over(first)).alias("alike"), close.alias("close"))
-        nodes = stored(nodes.where(~small | (F.size("close") > 0)), "near-copies-nodes")
+        nodes = shared.select("set_id", "node", "n", F.first("set_id").over(first).alias("first"), alike(F.first("a").over(first), F.first("b").over(first)).alias("alike"), close.alias("close"))
+        nodes = nodes.where(~small | (F.size("close") > 0)).withColumn("close", F.when(small, F.transform(F.filter("close", lambda o, i: ~onward(o, i)), lambda o: o.set_id)))
+        nodes = stored(nodes, "near-copies-nodes")
         tables.append(nodes)
         pairs = nodes.where(small).select("set_id", F.explode("close").alias("hub"))
         met.append(pairs.select(F.col("set_id").alias("id"), "hub").unionByName(pairs.select(F.col("hub").alias("id"), "hub")).distinct())
-        met.append(nodes.where(~small & ((F.col("alike") >= STAYS) | F.lit(not left))).select(F.col("set_id").alias("id"), F.col("node").alias("hub")))
+        met.append(nodes.where(~small & ((F.col("alike") >= STAYS) | F.lit(not left))).select(F.col("set_id").alias("id"), F.col("first").alias("hub")).distinct())
         large = nodes.where(~small & (F.col("alike") < LEAVES)).select("set_id", "node")
         if not left or large.isEmpty():
             return reduce(DataFrame.unionByName, met), tables

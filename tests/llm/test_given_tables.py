@@ -58,6 +58,16 @@ def test_unrelated_texts_share_no_group(spark):
     assert near_copies.components(met, "groups").groupBy("root").count().where("count > 20").count() == 0
 
 
+def test_many_near_copies_have_few_links(spark):
+    # Made-up texts that differ in their last words only, in one large and several small groups.
+    group = lambda i: 0 if i < 600 else i // 12
+    rows = [(i, " ".join(f"g{group(i)}_{k}" for k in range(200)) + f" x{i} y{i}") for i in range(1200)]
+    sets = near_copies.shingle_sets(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id").select("set_id", "minhashes")
+    met, _ = near_copies._meeting_sets(sets, near_copies.RECALL)
+    assert met.distinct().count() <= 4 * len(rows)
+    assert near_copies.components(met, "groups").select("root").distinct().count() == len({group(i) for i in range(1200)})
+
+
 def test_repeated_passages(spark, sf001, texts):
     holders = defaultdict(set)
     for i, words in texts.items():
