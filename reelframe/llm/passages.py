@@ -101,12 +101,21 @@ def _shared_runs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.repeat(first != docs[starts + lengths - 1], lengths), np.repeat(first, lengths)
 
 
+def _undecided(shared: np.ndarray, first: np.ndarray, docs: np.ndarray, begun: np.ndarray, edge: np.ndarray) -> np.ndarray:
+    """Which rows of a range need the other ranges: to find any second document, or one before the range's first.
+
+    ``edge`` marks runs that may go on in another range, ``begun`` those that may begin in one.
+    """
+    return edge & (~shared | (begun & (docs == first)))
+
+
 def _in_several(marks: DataFrame, key: str) -> DataFrame:
-    """Marks (key, word) of the suffixes that several documents have, with the ``first`` document of each.
+    """Marks (key, word) of the suffixes that several documents have; ``first`` is below key if an earlier document has it too.
 
     The suffixes are sorted into ranges, in which equal ones are neighbours.  A very
-    common one takes up several ranges.  So the outer runs of a range are put
-    off until all ranges are known: at most two order keys a range.
+    common one takes up several ranges.  So the outer runs of a range, at most two order
+    keys, are summed up over all ranges.  Only the marks of one document in each
+    are looked up there; a range itself decides on all others.
     """
     kind = dict(marks.dtypes)[key]
     in_order = marks.select(key, "word", "order_key").repartitionByRange("order_key", key).sortWithinPartitions("order_key", key)
@@ -132,15 +141,17 @@ def _in_several(marks: DataFrame, key: str) -> DataFrame:
         rows = pa.Table.from_batches(parts).combine_chunks()
         keys, docs = rows.column("order_key").to_numpy(), rows.column(key).to_numpy()
         shared, first = _shared_runs(keys, docs)
-        edge = (first_open & (keys == keys[0])) | (last_open & (keys == keys[-1]))
+        begun = first_open & (keys == keys[0])
+        edge = begun | (last_open & (keys == keys[-1]))
+        undecided = _undecided(shared, first, docs, begun, edge)
         kept = np.flatnonzero(shared | edge)
-        found = rows.take(pa.array(kept)).append_column("first", pa.array(first[kept]).cast(rows.schema.field(key).type)).append_column("edge", pa.array(edge[kept]))
-        yield from found.to_batches()
+        found = rows.take(pa.array(kept)).append_column("first", pa.array(first[kept]).cast(rows.schema.field(key).type))
+        yield from found.append_column("edge", pa.array(edge[kept])).append_column("undecided", pa.array(undecided[kept])).to_batches()
 
-    found = stored(in_order.mapInArrow(compare, f"`{key}` {kind}, word int, order_key long, first {kind}, edge boolean"), "passage-matches")
+    found = stored(in_order.mapInArrow(compare, f"`{key}` {kind}, word int, order_key long, first {kind}, edge boolean, undecided boolean"), "passage-matches")
     edges = found.where("edge").groupBy("order_key").agg(F.min(key).alias("first"), F.max(key).alias("last")).where("first != last").drop("last")
-    outer = found.where("edge").drop("first").join(F.broadcast(edges), "order_key")
-    return found.where("not edge").select(key, "word", "first").unionByName(outer.select(key, "word", "first"))
+    outer = found.where("undecided").drop("first").join(F.broadcast(edges), "order_key")
+    return found.where("not undecided").select(key, "word", "first").unionByName(outer.select(key, "word", "first"))
 
 
 def shared_passages(docs: DataFrame, key: str) -> DataFrame:

@@ -68,6 +68,14 @@ def test_many_near_copies_have_few_links(spark):
     assert near_copies.components(met, "groups").select("root").distinct().count() == len({group(i) for i in range(1200)})
 
 
+def test_a_common_passage_is_settled_where_it_lies():
+    # One suffix of a thousand documents fills a whole range: only the first document depends on other ranges.
+    keys, docs = np.zeros(1000, np.int64), np.arange(1000)
+    shared, first = passages._shared_runs(keys, docs)
+    everywhere = np.ones(1000, bool)
+    assert passages._undecided(shared, first, docs, everywhere, everywhere).sum() == 1
+
+
 def test_repeated_passages(spark, sf001, texts):
     holders = defaultdict(set)
     for i, words in texts.items():
