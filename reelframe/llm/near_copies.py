@@ -108,38 +108,67 @@ def _runs(recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - met))
 
 
-def _split(nodes: DataFrame) -> DataFrame:
-    """(set_id, node, a, b): children, LEVELS further down, of (set_id, node, minhashes) rows.
+def _coordinates(part: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(part.column("minhashes").to_pylist()), np.uint64).reshape(-1, COORDINATES)
 
-    a and b are the set's sketch, one bit of each of 128 coordinates' hashes.
-    """
+
+def _sketches(sets: DataFrame) -> DataFrame:
+    """(set_id, a, b) of (set_id, minhashes) rows: a and b hold one bit of each of 128 coordinates' hashes."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 2000):
+                part = batch.slice(first, 2000)
+                low = _coordinates(part)
+                bits = (mix(np.concatenate([low, low[:, : 128 - COORDINATES] + np.uint64(1)], 1)) & np.uint64(1)).astype(np.uint8)
+                a, b = np.packbits(bits, axis=1).view(np.int64).T
+                yield pa.RecordBatch.from_arrays([part.column("set_id"), pa.array(a), pa.array(b)], names=["set_id", "a", "b"])
+
+    return sets.select("set_id", "minhashes").mapInArrow(sketch, "set_id long, a long, b long")
+
+
+def _split(nodes: DataFrame) -> DataFrame:
+    """(set_id, node): children, LEVELS further down, of (set_id, node, minhashes) rows."""
     limit = np.uint64(int(2**64 / (DRAWN_FOR * COORDINATES)))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 2000):
                 part = batch.slice(first, 2000)
-                low = np.frombuffer(b"".join(part.column("minhashes").to_pylist()), np.uint64).reshape(-1, COORDINATES)
-                bits = (mix(np.concatenate([low, low[:, : 128 - COORDINATES] + np.uint64(1)], 1)) & np.uint64(1)).astype(np.uint8)
-                sketch = np.packbits(bits, axis=1).view(np.int64)
+                low = _coordinates(part)
                 row, node = np.arange(len(part)), part.column("node").to_numpy().astype(np.uint64)
                 for _ in range(LEVELS):
                     at, drawn = np.nonzero(mix(node[:, None] ^ _SEEDS) < limit)
                     row, node = row[at], mix(node[at] * np.uint64(0x9E3779B97F4A7C15) + (low[row[at], drawn] ^ _SEEDS[drawn]))
-                columns = [part.column("set_id").take(pa.array(row)), *map(pa.array, (node.astype(np.int64), sketch[row, 0], sketch[row, 1]))]
-                yield pa.RecordBatch.from_arrays(columns, names=["set_id", "node", "a", "b"])
+                yield pa.RecordBatch.from_arrays([part.column("set_id").take(pa.array(row)), pa.array(node.astype(np.int64))], names=["set_id", "node"])
+
+    return nodes.select("set_id", "node", "minhashes").mapInArrow(descend, "set_id long, node long")
+
 
-    return nodes.select("set_id", "node", "minhashes").mapInArrow(descend, "set_id long, node long, a long, b long")
+def _one_of_each_set(sets: DataFrame) -> DataFrame:
+    """The rows with one for each set_id; only those of repeated sets are moved."""
+    repeated = sets.groupBy("set_id").count().where("count > 1")
+    doubtful, single = part_by_keys(sets, repeated, "set_id")
+    return single.unionByName(doubtful.dropDuplicates(["set_id"]))
+
+
+def _fewer_links(met: DataFrame) -> DataFrame:
+    """(id, hub) rows that join the same sets: all hubs of a set are linked to the lowest of them, and so is the set.
+
+    Sets that are alike have many hubs, but mostly the same lowest one.
+    """
+    hubs = met.groupBy("id").agg(F.collect_set("hub").alias("hubs")).withColumn("hub", F.array_min("hubs"))
+    return hubs.select(F.explode(F.array_union("hubs", F.array("id"))).alias("id"), "hub").distinct()
 
 
 def _meeting_sets(sets: DataFrame, recall: float) -> tuple[DataFrame, list[DataFrame]]:
     """(id, hub) rows: sets that share a hub are close by their sketches, or hard to part, and are to be compared.
 
-    A hub is a set itself, such as the first one of a node.  Sets that meet in many nodes mostly have the same first one there.
+    A hub is a set itself, such as the first one of a node.
     The second part are the stored tables that the rows are read from.
     """
     roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(_runs(recall))), lambda r: F.xxhash64(r)))
-    open_nodes = sets.dropDuplicates(["set_id"]).select("set_id", "minhashes", roots.alias("node"))
+    open_nodes = _one_of_each_set(sets).select("set_id", "minhashes", roots.alias("node"))
     whole, in_order = Window.partitionBy("node"), Window.partitionBy("node").orderBy("set_id")
     alike = lambda a, b: 1 - (F.bit_count(F.col("a").bitwiseXOR(a)) + F.bit_count(F.col("b").bitwiseXOR(b))) / 64
     first = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -150,17 +179,21 @@ def _meeting_sets(sets: DataFrame, recall: float) -> tuple[DataFrame, list[DataF
     small = F.col("n") <= SMALL_NODE
     met, tables = [], []
     for left in reversed(range(ROUNDS)):
-        shared = _split(open_nodes).withColumn("n", F.count("*").over(whole)).where("n > 1")
+        # Most nodes hold one set; sketches are sent only to the others.
+        shared = stored(_split(open_nodes).withColumn("n", F.count("*").over(whole)).where("n > 1"), "near-copies-shared")
+        shared_sets = part_by_keys(sets, shared, "set_id")[0]
+        tables.append(shared)
+        shared = shared.join(_sketches(shared_sets).dropDuplicates(["set_id"]), "set_id")
         nodes = shared.select("set_id", "node", "n", F.first("set_id").over(first).alias("first"), alike(F.first("a").over(first), F.first("b").over(first)).alias("alike"), close.alias("close"))
         nodes = nodes.where(~small | (F.size("close") > 0)).withColumn("close", F.when(small, F.transform(F.filter("close", lambda o, i: ~onward(o, i)), lambda o: o.set_id)))
         nodes = stored(nodes, "near-copies-nodes")
         tables.append(nodes)
         pairs = nodes.where(small).select("set_id", F.explode("close").alias("hub"))
-        met.append(pairs.select(F.col("set_id").alias("id"), "hub").unionByName(pairs.select(F.col("hub").alias("id"), "hub")).distinct())
-        met.append(nodes.where(~small & ((F.col("alike") >= STAYS) | F.lit(not left))).select(F.col("set_id").alias("id"), F.col("first").alias("hub")).distinct())
+        met.append(pairs.select(F.col("set_id").alias("id"), "hub").unionByName(pairs.select(F.col("hub").alias("id"), "hub")))
+        met.append(nodes.where(~small & ((F.col("alike") >= STAYS) | F.lit(not left))).select(F.col("set_id").alias("id"), F.col("first").alias("hub")))
         large = nodes.where(~small & (F.col("alike") < LEAVES)).select("set_id", "node")
         if not left or large.isEmpty():
-            return reduce(DataFrame.unionByName, met), tables
+            return _fewer_links(_fewer_links(reduce(DataFrame.unionByName, met))), tables
         open_nodes = large.join(part_by_keys(sets, large, "set_id")[0].dropDuplicates(["set_id"]), "set_id")
 
 

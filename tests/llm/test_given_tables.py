@@ -68,6 +68,14 @@ def test_many_near_copies_have_few_links(spark):
     assert near_copies.components(met, "groups").select("root").distinct().count() == len({group(i) for i in range(1200)})
 
 
+def test_similar_sets_share_one_hub(spark):
+    # A large group of sets that met in many places, each time around another one of them.
+    met = [(i, hub) for i in range(500) for hub in {i, *(i * k % 97 for k in range(40))}] + [(1000, 1000), (1001, 1000)]
+    links = near_copies._fewer_links(spark.createDataFrame(met, "id long, hub long"))
+    assert links.count() <= 700
+    assert {(r.id, r.root) for r in near_copies.components(links, "hubs").collect()} == {(i, 0) for i in range(500)} | {(1000, 1000), (1001, 1000)}
+
+
 def test_a_common_passage_is_settled_where_it_lies():
     # One suffix of a thousand documents fills a whole range: only the first document depends on other ranges.
     keys, docs = np.zeros(1000, np.int64), np.arange(1000)
