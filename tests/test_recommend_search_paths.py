@@ -44,6 +44,12 @@ def test_recommendations_equal_all_pairs(spark, sf001, duck, monkeypatch, rare,
         assert all(got[f] == pytest.approx(want[f], abs=1e-9) for f in want)
 
 
+def test_few_pairs_are_compared_by_all_names(spark, sf001):
+    films = queries.tables.catalogue(spark, sf001)
+    features = recommend.film_features(films)
+    assert recommend.likely_pairs(features, recommend.film_norms(features), 5).count() <= 25 * films.count()
+
+
 def test_recommendations_of_few_and_odd_films(spark):
     rows = [(1, "a", "Drama", "Ann|Ann| Bo", None, "", " "), (2, "b", "Drama", "Ann", "Ann", None, "S"), (3, "c", "", None, None, None, "S "), (4, "d", None, None, None, None, None)]
     found = recommend.recommend_films(spark.createDataFrame(rows, CATALOGUE)).collect()
