@@ -1,8 +1,10 @@
 """Fetch film records from a movie-details web service on the executors.
 
-Requests are spread over a fixed number of partitions; each task runs a
-small thread pool, so at most partitions x threads requests are in flight
-across the cluster.  Every HTTP attempt becomes one row of the response log
+Requests are spread over a fixed number of partitions; each task runs
+threads_per_task threads, so at most partitions x threads requests are in
+flight across the cluster.  By default each task sends one request at a time,
+which spreads requests and answers over the most tasks; with fewer cores than
+the wanted concurrency, more threads keep more requests in flight.  Every HTTP attempt becomes one row of the response log
 (the api_responses schema): 429, 5xx and network errors are retried up to
 max_attempts with jittered exponential waits, other statuses end the
 request, and one failed id never fails the batch.
@@ -66,7 +68,7 @@ def fetch_attempts(
     max_attempts: int = 3,
     timeout_s: float = 10.0,
     concurrency: int = 15,
-    threads_per_task: int = 5,
+    threads_per_task: int = 1,
     min_wait_s: float = 1.0,
     max_wait_s: float = 10.0,
     sleep: Callable[[float], None] | None = None,

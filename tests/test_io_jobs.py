@@ -169,3 +169,10 @@ def test_failed_set_write_keeps_previous_set(spark):
         checkpoints.write_checkpoint_set(bad, path)
     assert checkpoints.latest_version(spark, path) == first
     assert checkpoints.read_checkpoint_member(spark, path, "a").count() == 3
+
+
+def test_fetched_films_are_spread_over_all_allowed_requests(spark):
+    requests = spark.range(3000).selectExpr("id request_id", "1L run_id", "id movie_id")
+    log = fetch.fetch_attempts(requests, lambda row, timeout: (200, "{}", None))
+    shares = [r["count"] for r in log.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 3000 and len(shares) == 15 and max(shares) <= 250
