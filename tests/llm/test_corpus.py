@@ -210,3 +210,10 @@ def test_empty_tables(spark, docs):
     assert near_copies.keep_one_of_each(none).count() == passages.remove_repeated(none).count() == language.keep_known_languages(none).count() == 0
     assert language_model.score_texts(none, "doc_id", none.doc_id == 1).count() == 0
     assert toxicity.score_toxicity(none, toxicity.fit(spark.createDataFrame([], "text string, toxic int"))).count() == 0
+
+
+def test_spelling_is_learned_from_every_word(spark):
+    words = spark.range(0, 70_000, numPartitions=3).selectExpr("cast(concat('w', id) as binary) word", "0L voice")
+    mixer = language_model.fit_speller(words)
+    bits = words.selectExpr("sum(length(word) + 1) * 8 n").first().n
+    assert (mixer.seen - mixer.beginner().seen).sum() == bits
