@@ -8,8 +8,9 @@ coordinate, named by its value.  Similar sets share children, others part ways
 after a few levels.  In nodes with few sets, every set is held against all others by
 one-bit sketches, and close ones are kept for comparison; in larger
 ones, sets close to the node's first set stay
-together, and the others are split further.  The whole is repeated until pairs at the threshold
-are met with the wanted recall.  Every comparison is exact, on the full sets.
+together, and the others are split further, unless nearly all have come together
+elsewhere by then: the few others are held against all sets of the node.
+The whole is repeated until pairs at the threshold are met with the wanted recall.  Every comparison is exact, on the full sets.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.llm.groups import sorted_groups
@@ -161,6 +162,33 @@ def _fewer_links(met: DataFrame) -> DataFrame:
     return hubs.select(F.explode(F.array_union("hubs", F.array("id"))).alias("id"), "hub").distinct()
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """(id, hub) links of (set_id, hub) pairs, for the hub as well."""
+    return pairs.select(F.col("set_id").alias("id"), "hub").unionByName(pairs.select(F.col("hub").alias("id"), "hub"))
+
+
+def _alike(a: Column, b: Column) -> Column:
+    """Estimated similarity of a row's set to one with this sketch."""
+    return 1 - (F.bit_count(F.col("a").bitwiseXOR(a)) + F.bit_count(F.col("b").bitwiseXOR(b))) / 64
+
+
+def _still_open(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """(set_id, node, hubs): what is left to do in nodes, of (set_id, node, a, b) rows, after sets were joined into groups.
+
+    Sets of one group need not meet again.  Where all but a few sets of a node
+    are in one group, every set is held against those few, and close ones are its hubs.
+    Rows of other nodes, which are to be split further, have no hubs but null.
+    """
+    node = Window.partitionBy("node")
+    rows = nodes.join(groups.select(F.col("id").alias("set_id"), "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    rows = rows.withColumn("stray", F.col("root") != F.mode("root", True).over(node))
+    rows = rows.withColumn("strays", F.count_if("stray").over(node)).where("strays > 0")
+    few = F.col("strays") < SMALL_NODE
+    strays = F.collect_list(F.when(few & F.col("stray"), F.struct("set_id", "a", "b"))).over(node)
+    hubs = F.filter(strays, lambda o: (o.set_id != F.col("set_id")) & (_alike(o.a, o.b) >= STAYS))
+    return rows.select("set_id", "node", F.when(few, F.transform(hubs, lambda o: o.set_id)).alias("hubs")).where("hubs is null or size(hubs) > 0")
+
+
 def _meeting_sets(sets: DataFrame, recall: float) -> tuple[DataFrame, list[DataFrame]]:
     """(id, hub) rows: sets that share a hub are close by their sketches, or hard to part, and are to be compared.
 
@@ -170,10 +198,9 @@ def _meeting_sets(sets: DataFrame, recall: float) -> tuple[DataFrame, list[DataF
     roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(_runs(recall))), lambda r: F.xxhash64(r)))
     open_nodes = _one_of_each_set(sets).select("set_id", "minhashes", roots.alias("node"))
     whole, in_order = Window.partitionBy("node"), Window.partitionBy("node").orderBy("set_id")
-    alike = lambda a, b: 1 - (F.bit_count(F.col("a").bitwiseXOR(a)) + F.bit_count(F.col("b").bitwiseXOR(b))) / 64
     first = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.collect_list(F.struct("set_id", "a", "b")).over(in_order.rowsBetween(1 - SMALL_NODE, -1))
-    close = F.filter(before, lambda o: alike(o.a, o.b) >= STAYS)
+    close = F.filter(before, lambda o: _alike(o.a, o.b) >= STAYS)
     # A set that is close to a later one of these is linked through that one.
     onward = lambda o, i: F.exists(F.slice("close", i + 2, F.lit(SMALL_NODE)), lambda p: 1 - (F.bit_count(p.a.bitwiseXOR(o.a)) + F.bit_count(p.b.bitwiseXOR(o.b))) / 64 >= STAYS)
     small = F.col("n") <= SMALL_NODE
@@ -184,14 +211,22 @@ def _meeting_sets(sets: DataFrame, recall: float) -> tuple[DataFrame, list[DataF
         shared_sets = part_by_keys(sets, shared, "set_id")[0]
         tables.append(shared)
         shared = shared.join(_sketches(shared_sets).dropDuplicates(["set_id"]), "set_id")
-        nodes = shared.select("set_id", "node", "n", F.first("set_id").over(first).alias("first"), alike(F.first("a").over(first), F.first("b").over(first)).alias("alike"), close.alias("close"))
+        nodes = shared.select("set_id", "node", "n", "a", "b", F.first("set_id").over(first).alias("first"), _alike(F.first("a").over(first), F.first("b").over(first)).alias("alike"), close.alias("close"))
         nodes = nodes.where(~small | (F.size("close") > 0)).withColumn("close", F.when(small, F.transform(F.filter("close", lambda o, i: ~onward(o, i)), lambda o: o.set_id)))
         nodes = stored(nodes, "near-copies-nodes")
         tables.append(nodes)
         pairs = nodes.where(small).select("set_id", F.explode("close").alias("hub"))
-        met.append(pairs.select(F.col("set_id").alias("id"), "hub").unionByName(pairs.select(F.col("hub").alias("id"), "hub")))
+        met.append(_both_ways(pairs))
         met.append(nodes.where(~small & ((F.col("alike") >= STAYS) | F.lit(not left))).select(F.col("set_id").alias("id"), F.col("first").alias("hub")))
-        large = nodes.where(~small & (F.col("alike") < LEAVES)).select("set_id", "node")
+        large = nodes.where(~small & (F.col("alike") < LEAVES)).select("set_id", "node", "a", "b")
+        if left and not large.isEmpty():
+            groups = components(_fewer_links(_fewer_links(reduce(DataFrame.unionByName, met))), "near-copies-groups")
+            large = stored(_still_open(large, groups), "near-copies-open")
+            discard(*tables)
+            tables = [large]
+            pairs = large.select("set_id", F.explode("hubs").alias("hub"))
+            met = [groups.withColumnRenamed("root", "hub"), _both_ways(pairs)]
+            large = large.where("hubs is null").select("set_id", "node")
         if not left or large.isEmpty():
             return _fewer_links(_fewer_links(reduce(DataFrame.unionByName, met))), tables
         open_nodes = large.join(part_by_keys(sets, large, "set_id")[0].dropDuplicates(["set_id"]), "set_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -68,6 +69,27 @@ def test_many_near_copies_have_few_links(spark):
     assert near_copies.components(met, "groups").select("root").distinct().count() == len({group(i) for i in range(1200)})
 
 
+def test_a_large_group_is_split_once_and_loses_no_link(spark, monkeypatch):
+    # Made-up texts: copies of one text with one to six words changed, some of them far from all others.
+    draw = random.Random(3)
+    texts = []
+    for i in range(400):
+        changed = set(draw.sample(range(100), draw.randint(1, 6)))
+        texts.append([f"x{i}y{k}" if k in changed else f"w{k}" for k in range(100)])
+    split, rows = near_copies._split, []
+    monkeypatch.setattr(near_copies, "_split", lambda nodes: (rows.append(nodes.count()), split(nodes))[1])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: (r.class_id, r.n_links) for r in near_copies.near_copies(docs, "doc_id").collect()}
+
+    sets = [set(windows(t, 5)) for t in texts]
+    near = [[j for j, b in enumerate(sets) if j != i and len(a & b) >= 0.8 * len(a | b) - 1e-9] for i, a in enumerate(sets)]
+    root = list(range(len(sets)))
+    while (low := [min([root[i], *(root[j] for j in near[i])]) for i in range(len(sets))]) != root:
+        root = low
+    assert found == {i: (root[i], len(near[i])) for i in range(len(sets))}
+    assert sum(rows[1:]) < len(texts)
+
+
 def test_similar_sets_share_one_hub(spark):
     # A large group of sets that met in many places, each time around another one of them.
     met = [(i, hub) for i in range(500) for hub in {i, *(i * k % 97 for k in range(40))}] + [(1000, 1000), (1001, 1000)]
