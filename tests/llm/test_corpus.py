@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -135,6 +137,28 @@ def test_unigram_score_and_better_model(spark):
     assert np.isfinite([r.score for r in found.values()]).all() and all(r.score < 0 for r in found.values())
 
 
+def test_counting_words_takes_little_memory():
+    text = prose(1, 10_000)
+    batch = pa.RecordBatch.from_pydict({"text": [text] * 200, "held_out": [False] * 150 + [True] * 50})
+    tracemalloc.start()
+    try:
+        parts = list(language_model.added_up(language_model.words_of_blocks(iter([batch]), np.zeros((language.BUCKETS + 1, 8), np.float32))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    found = {r["word"] and r["word"].decode(): r["count"] for part in parts for r in part.to_pylist()}
+    assert found == {w: 150 * n for w, n in Counter([*text.split(), None]).items()} and sum(map(len, parts)) == len(found)
+    assert peak < 100 << 20
+
+
+def test_texts_without_frequent_words(spark, monkeypatch):
+    rows = spark.createDataFrame([(0, "a a a a b"), (1, ""), (2, "c d")], "doc_id long, text string").repartition(3, "doc_id")
+    scores = lambda: [tuple(r) for r in language_model.score_texts(rows, "doc_id", rows.doc_id == 2).orderBy("doc_id").collect()]
+    expected = scores()
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 1)
+    assert scores() == [pytest.approx(row) for row in expected]
+
+
 def test_identity_terms_are_no_evidence(spark):
     r = random.Random(4)
     plain = lambda: " ".join(r.choices([f"w{i}" for i in range(50)], k=20))
